@@ -82,6 +82,22 @@ def flight_status(cancelled: str | Column = "cancelled", dep_del15: str | Column
     )
 
 
+def fill_order_key(*cols: str | Column) -> Column:
+    """A NULL-free sort key over ``cols`` that prefers rows with fewer NULLs.
+
+    Used with ``min_by`` to pick one whole row out of competing rows in a way
+    that does not depend on how an engine orders NULL struct fields: the key
+    counts the NULLs, then compares the values with NULL replaced by a
+    sentinel below every real value.
+    """
+    cs = [col_(c) for c in cols]
+    nulls = sum((F.when(c.isNull(), 1).otherwise(0) for c in cs), F.lit(0))
+    filled = []
+    for i, c in enumerate(cs):
+        filled.append(F.coalesce(c.cast("double"), F.lit(-1.0e308)).alias(f"k{i}"))
+    return F.struct(nulls.alias("nulls"), *filled)
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both are present.
 

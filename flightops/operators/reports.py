@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.scalars import TIME_BLOCKS, div0, flight_status, month_name, percent, round_half_up
-from flightops.operators.star import checked_broadcast
+from flightops.operators.star import checked_broadcast, reason_values_sql, with_star_sql
 
 
 def _by_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -312,3 +312,212 @@ def flight_status_breakdown(flights: DataFrame) -> DataFrame:
     month_total = F.sum("flights").over(Window.partitionBy("month"))
     return g.select("month", "flight_status", "flights",
                     (F.col("flights") / month_total).alias("share")).orderBy("month", "flight_status")
+
+
+# Reference SQL of the reports (DuckDB dialect, over the raw feeds). Each
+# states what its report returns; tests compare the report with it.
+AIRLINE_DELAY_SUMMARY_SQL = with_star_sql("""
+SELECT carrier_name, count(*) AS total_flights, CAST(sum(dep_del15) AS BIGINT) AS delayed_flights,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate,
+       floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_delay
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name
+ORDER BY delay_rate DESC NULLS LAST, carrier_name
+""")
+
+TOP_DELAY_AIRPORTS_SQL = with_star_sql("""
+SELECT display_airport_name AS airport_name, count(*) AS total_departures,
+       CAST(sum(dep_del15) AS BIGINT) AS delayed_departures,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate,
+       floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_delay
+FROM flights JOIN airports USING (origin_airport_id)
+GROUP BY display_airport_name
+ORDER BY delay_rate DESC NULLS LAST, airport_name
+LIMIT 10
+""")
+
+PRECIPITATION_IMPACT_SQL = with_star_sql("""
+SELECT prcp, avg(dep_delay_new) AS avg_delay, count(*) AS flight_count
+FROM flights WHERE prcp IS NOT NULL
+GROUP BY prcp HAVING count(*) > 10
+ORDER BY prcp
+""")
+
+TIME_BLOCK_PROFILE_SQL = with_star_sql("""
+SELECT dep_time_blk, avg(dep_delay_new) AS avg_delay, sum(dep_del15) * 100.0 / count(*) AS delay_rate
+FROM flights GROUP BY dep_time_blk ORDER BY dep_time_blk NULLS LAST
+""")
+
+BUSY_DELAY_AIRPORTS_SQL = with_star_sql("""
+SELECT a.display_airport_name AS airport_name, a.origin_city_name AS city, count(*) AS total_flights,
+       CAST(sum(dep_del15) AS BIGINT) AS delayed_flights,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate_pct
+FROM flights f JOIN airports a USING (origin_airport_id)
+GROUP BY a.display_airport_name, a.origin_city_name
+HAVING count(*) > 100
+ORDER BY delay_rate_pct DESC NULLS LAST, airport_name, city
+LIMIT 10
+""")
+
+AIRLINE_OTP_RANKING_SQL = with_star_sql("""
+SELECT carrier_name, count(*) AS total_flights,
+       count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) AS on_time_flights,
+       floor(count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) * 100.0 / count(*) * 100 + 0.5) / 100
+         AS otp_pct,
+       floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_dep_delay
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name
+ORDER BY otp_pct DESC NULLS LAST, carrier_name
+""")
+
+CANCELLATION_REASONS_SQL = with_star_sql(f"""
+, reasons(reason_code, reason_description) AS (VALUES {reason_values_sql()})
+SELECT cancellation_code, reason_description, count(*) AS cancellation_count,
+       floor(count(*) * 100.0 / (SELECT sum(cancelled) FROM flights) * 100 + 0.5) / 100 AS share_pct
+FROM flights JOIN reasons ON reason_code = 'CANCEL_' || cancellation_code
+WHERE cancelled = 1
+GROUP BY cancellation_code, reason_description
+ORDER BY cancellation_count DESC, cancellation_code
+""")
+
+DELAYED_ROUTES_SQL = with_star_sql("""
+SELECT origin, origin_city_name AS origin_city, dest, dest_city_name AS dest_city, count(*) AS route_volume,
+       floor(avg(dep_delay_new) * 10 + 0.5) / 10 AS avg_dep_delay,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate_pct
+FROM flights
+GROUP BY origin, origin_city_name, dest, dest_city_name
+HAVING count(*) >= 20
+ORDER BY delay_rate_pct DESC NULLS LAST, origin, origin_city, dest, dest_city
+LIMIT 15
+""")
+
+AIRLINE_OTP_TABLE_SQL = with_star_sql("""
+SELECT carrier_name, count(*) AS total_flights,
+       count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) AS on_time_flights,
+       count(*) FILTER (WHERE dep_del15 = 1 AND cancelled = 0) AS delayed_flights,
+       CAST(coalesce(sum(cancelled), 0) AS BIGINT) AS cancelled_flights,
+       floor(count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) * 100.0 / count(*) * 100 + 0.5) / 100
+         AS otp_pct,
+       floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_dep_delay
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name
+ORDER BY otp_pct DESC NULLS LAST, carrier_name
+""")
+
+AIRLINE_OTP_TOTAL_SQL = with_star_sql("""
+, t AS (
+  SELECT carrier_name, count(*) AS total_flights,
+         count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) AS on_time_flights,
+         count(*) FILTER (WHERE dep_del15 = 1 AND cancelled = 0) AS delayed_flights,
+         CAST(coalesce(sum(cancelled), 0) AS BIGINT) AS cancelled_flights,
+         floor(count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) * 100.0 / count(*) * 100 + 0.5) / 100
+           AS otp_pct,
+         floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_dep_delay
+  FROM flights JOIN airlines USING (op_unique_carrier)
+  GROUP BY carrier_name
+)
+SELECT carrier_name, false AS is_total, total_flights, on_time_flights, delayed_flights, cancelled_flights,
+       otp_pct, avg_dep_delay, avg_dep_delay AS weighted_avg_dep_delay
+FROM t
+UNION ALL
+SELECT 'Grand Total', true, CAST(sum(total_flights) AS BIGINT), CAST(sum(on_time_flights) AS BIGINT),
+       CAST(sum(delayed_flights) AS BIGINT), CAST(sum(cancelled_flights) AS BIGINT),
+       floor(sum(on_time_flights) * 100.0 / sum(total_flights) * 100 + 0.5) / 100,
+       avg(avg_dep_delay),
+       (SELECT floor(avg(dep_delay_new) * 100 + 0.5) / 100 FROM flights JOIN airlines USING (op_unique_carrier))
+FROM t
+""")
+
+AIRPORT_DELAY_TABLE_SQL = with_star_sql("""
+SELECT a.display_airport_name AS airport_name, a.origin_city_name AS city, count(*) AS total_departures,
+       CAST(sum(dep_del15) AS BIGINT) AS delayed_departures,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate,
+       floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_delay
+FROM flights f JOIN airports a USING (origin_airport_id)
+GROUP BY a.display_airport_name, a.origin_city_name
+ORDER BY delay_rate DESC NULLS LAST, airport_name, city
+LIMIT 10
+""")
+
+MONTHLY_TREND_SQL = with_star_sql("""
+SELECT month, monthname(make_date(2000, month, 1)) AS month_name, count(*) AS total_flights,
+       CAST(sum(dep_del15) AS BIGINT) AS delayed_flights,
+       floor(sum(dep_del15) * 100.0 / count(*) * 100 + 0.5) / 100 AS delay_rate,
+       floor(sum(cancelled) * 100.0 / count(*) * 100 + 0.5) / 100 AS cancellation_rate
+FROM flights GROUP BY month ORDER BY month
+""")
+
+TYPICAL_CONCURRENCY_SQL = with_star_sql("""
+, blocks AS (
+  SELECT '0001-0559' AS dep_time_blk
+  UNION ALL SELECT lpad(h::VARCHAR, 2, '0') || '00-' || lpad(h::VARCHAR, 2, '0') || '59' FROM range(6, 24) r(h)
+), daily AS (
+  SELECT origin_airport_id, dep_time_blk, flight_date, count(*) AS n FROM flights GROUP BY ALL
+), typical AS (
+  SELECT origin_airport_id, dep_time_blk, CAST(floor(avg(n)) AS INT) AS t FROM daily GROUP BY ALL
+)
+SELECT a.origin_airport_id, b.dep_time_blk, coalesce(t.t, 15) AS typical_flights
+FROM airports a CROSS JOIN blocks b
+LEFT JOIN typical t ON t.origin_airport_id = a.origin_airport_id AND t.dep_time_blk = b.dep_time_blk
+""")
+
+KPI_SUMMARY_SQL = with_star_sql("""
+, k AS (
+  SELECT count(*) AS total_flights,
+         coalesce(count(*) FILTER (WHERE coalesce(cancelled, 0) = 0 AND coalesce(dep_del15, 0) = 0)
+                  / nullif(count(*) FILTER (WHERE coalesce(cancelled, 0) = 0), 0), 0.0) AS otp,
+         avg(dep_delay_new) AS avg_dep_delay,
+         coalesce(coalesce(sum(cancelled), 0) / nullif(count(*), 0), 0.0) AS cancellation_rate
+  FROM flights
+)
+SELECT *, otp > 0.80 AS otp_goal_met, cancellation_rate < 0.02 AS cancellation_goal_met FROM k
+""")
+
+WEATHER_COVERAGE_SQL = with_star_sql("""
+SELECT count(DISTINCT origin_airport_id) AS airports_with_weather FROM airport_weather
+""")
+
+AIRLINE_LEADERBOARD_SQL = with_star_sql("""
+, t AS (
+  SELECT carrier_name, count(*) AS total_flights,
+         floor(count(*) FILTER (WHERE dep_del15 = 0 AND cancelled = 0) * 100.0 / count(*) * 100 + 0.5) / 100
+           AS otp_pct,
+         floor(avg(dep_delay_new) * 100 + 0.5) / 100 AS avg_dep_delay
+  FROM flights JOIN airlines USING (op_unique_carrier)
+  GROUP BY carrier_name
+)
+SELECT CAST(row_number() OVER (ORDER BY otp_pct DESC NULLS LAST, carrier_name) AS INT) AS rank,
+       carrier_name, total_flights, otp_pct, avg_dep_delay
+FROM t ORDER BY rank LIMIT 5
+""")
+
+FLIGHT_STATUS_BREAKDOWN_SQL = with_star_sql("""
+, s AS (
+  SELECT month, CASE WHEN cancelled = 1 THEN 'Cancelled' WHEN dep_del15 = 1 THEN 'Delayed (>15m)'
+                     ELSE 'On-Time' END AS flight_status
+  FROM flights
+)
+SELECT month, flight_status, count(*) AS flights,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM s GROUP BY month, flight_status ORDER BY month, flight_status
+""")
+
+BUILD_AIRLINES_SQL = """
+SELECT arg_min({'id': AIRLINE_ID},
+               {'n': CARRIER_NAME, 'nul': AIRLINE_ID IS NULL, 'id': coalesce(AIRLINE_ID, 0)}).id::INT
+         AS airline_id,
+       OP_UNIQUE_CARRIER AS op_unique_carrier, min(CARRIER_NAME) AS carrier_name
+FROM carrier_decode
+WHERE OP_UNIQUE_CARRIER IS NOT NULL AND CARRIER_NAME IS NOT NULL
+GROUP BY OP_UNIQUE_CARRIER
+"""
+
+BUILD_AIRPORTS_SQL = with_star_sql("""
+SELECT origin_airport_id, display_airport_name, origin_city_name, name, latitude, longitude FROM airports
+""")
+
+MAP_STATION_WEATHER_SQL = with_star_sql("""
+SELECT origin_airport_id, weather_date, w.prcp AS prcp, w.snow AS snow, w.snwd AS snwd, w.tmax AS tmax,
+       w.awnd AS awnd
+FROM airport_weather
+""")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.functions.scalars import flight_date, nan_to_null, parse_mixed_date
+from flightops.functions.scalars import fill_order_key, flight_date, nan_to_null, parse_mixed_date
 
 # Largest dimension (in rows) that is broadcast to every task. Reference feeds
 # are far below this; a feed that grows past it is joined with a shuffle.
@@ -88,8 +88,11 @@ def build_airlines(carrier_decode: DataFrame) -> DataFrame:
         F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("CARRIER_NAME").isNotNull()
     )
     picked = candidates.groupBy(F.col("OP_UNIQUE_CARRIER").alias("op_unique_carrier")).agg(
-        F.min(F.struct(F.col("CARRIER_NAME").alias("carrier_name"),
-                       F.col("AIRLINE_ID").alias("airline_id"))).alias("v")
+        F.min_by(
+            F.struct(F.col("CARRIER_NAME").alias("carrier_name"), F.col("AIRLINE_ID").alias("airline_id")),
+            F.struct(F.col("CARRIER_NAME"), F.col("AIRLINE_ID").isNull(),
+                     F.coalesce(F.col("AIRLINE_ID"), F.lit(0))),
+        ).alias("v")
     )
     return picked.select(
         F.col("v.airline_id").cast("int").alias("airline_id"),
@@ -113,14 +116,13 @@ def build_airports(airport_list: DataFrame, airport_coords: DataFrame) -> DataFr
             F.col("NAME").alias("name"),
         )).alias("l"))
     )
-    coords = (
-        airport_coords.where(F.col("ORIGIN_AIRPORT_ID").isNotNull())
-        .groupBy(F.col("ORIGIN_AIRPORT_ID").alias("origin_airport_id"))
-        .agg(F.min(F.struct(
-            nan_to_null("LATITUDE").alias("latitude"),
-            nan_to_null("LONGITUDE").alias("longitude"),
-        )).alias("c"))
+    positions = airport_coords.where(F.col("ORIGIN_AIRPORT_ID").isNotNull()).select(
+        F.col("ORIGIN_AIRPORT_ID").alias("origin_airport_id"),
+        nan_to_null(F.col("LATITUDE").cast("double")).alias("latitude"),
+        nan_to_null(F.col("LONGITUDE").cast("double")).alias("longitude"),
     )
+    coords = positions.groupBy("origin_airport_id").agg(
+        F.min_by(F.struct("latitude", "longitude"), fill_order_key("latitude", "longitude")).alias("c"))
     return listed.join(coords, "origin_airport_id", "left").select(
         F.col("origin_airport_id").cast("int").alias("origin_airport_id"),
         "l.display_airport_name",
@@ -148,7 +150,7 @@ def map_station_weather(station_weather: DataFrame, airport_list: DataFrame) ->
     ).where(F.col("weather_date").isNotNull())
     paired = obs.join(checked_broadcast(stations), "NAME", "inner")
     return paired.groupBy("origin_airport_id", "weather_date").agg(
-        F.min(F.struct(*WEATHER_VALUES)).alias("w")
+        F.min_by(F.struct(*WEATHER_VALUES), fill_order_key(*WEATHER_VALUES)).alias("w")
     ).select("origin_airport_id", "weather_date", *[F.col(f"w.{c}").alias(c) for c in WEATHER_VALUES])
 
 
@@ -242,3 +244,25 @@ def slice_facts(flights: DataFrame, airports: DataFrame, city: str, months=None)
     if months is not None:
         out = out.where(F.col("month").isin([int(m) for m in months]))
     return out.join(checked_broadcast(ids), "origin_airport_id", "left_semi").select(*flights.columns)
+
+
+def _read_sql(name: str) -> str:
+    from pathlib import Path
+    return (Path(__file__).with_name(name)).read_text()
+
+
+# Reference SQL (DuckDB dialect) of the cleaned star over the raw feeds,
+# registered as views under the feed names: the common table expressions
+# ``airlines``, ``airports``, ``airport_weather`` and ``flights``. Report SQL
+# is written as ``WITH <this>, ... SELECT``; tests compare each report with it.
+FLIGHTS_CTE_SQL = _read_sql("flights_cte.sql")
+
+
+def with_star_sql(body: str) -> str:
+    """Prefix a report's SQL with the star-schema common table expressions."""
+    return "WITH " + FLIGHTS_CTE_SQL.strip() + "\n" + body
+
+
+def reason_values_sql() -> str:
+    """The reason dimension as a SQL ``VALUES`` list."""
+    return ", ".join("('{}', '{}')".format(code, text.replace("'", "''")) for code, text in REASONS)
