@@ -38,17 +38,30 @@ class DelayModel:
         self.record = record or {}
         self.maps = mt.vocabulary_maps(vocab)
 
+    @property
+    def categorical_splits(self) -> bool:
+        return bool(self.record.get("categorical_splits", False))
+
     def features(self, df: DataFrame, label: bool = True) -> DataFrame:
-        """Model inputs with categorical metadata attached, all original columns kept."""
+        """Model inputs, all original columns kept.
+
+        Categoricals become their vocabulary codes. With categorical splits on,
+        the codes carry nominal metadata so that trees split on category
+        subsets; otherwise trees split on the code order (the vocabulary's
+        sorted order), which generalizes better on small training sets.
+        """
         encoded = []
         for c in mt.CATEGORICAL:
             size = len(self.maps[c]["positions"])
             code = mt.category_code(c, self.maps[c])
             # An input absent from the vocabulary (-1) becomes its own extra category.
             code = F.when(code < 0, F.lit(float(size))).otherwise(code)
-            meta = {"ml_attr": {"type": "nominal", "name": f"_f_{c}",
-                                "vals": [str(i) for i in range(size + 1)]}}
-            encoded.append(code.alias(f"_f_{c}", metadata=meta))
+            if self.categorical_splits:
+                meta = {"ml_attr": {"type": "nominal", "name": f"_f_{c}",
+                                    "vals": [str(i) for i in range(size + 1)]}}
+                encoded.append(code.alias(f"_f_{c}", metadata=meta))
+            else:
+                encoded.append(code.alias(f"_f_{c}"))
         nums = [mt.nan_to_null(F.col(c).cast("string").try_cast("double")).alias(f"_f_{c}") for c in mt.NUMERIC]
         return df.select("*", *encoded, *nums)
 
@@ -85,16 +98,29 @@ def _pipeline(params: dict) -> Pipeline:
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
-def train(train_rows: DataFrame, params: dict | None = None) -> DelayModel:
-    """Fit vocabulary, imputer and boosted trees on labelled training rows, with balanced class weights."""
+def train(train_rows: DataFrame, params: dict | None = None, categorical_splits: bool = False,
+          early_stopping_fraction: float = 0.1, seed: int = 42) -> DelayModel:
+    """Fit vocabulary, imputer and boosted trees on labelled training rows, with balanced class weights.
+
+    ``early_stopping_fraction`` of the training rows (chosen by a seeded hash
+    of the row) are held out to stop boosting once their loss stops
+    improving; 0 trains all rounds.
+    """
     rows = mt.labelled(train_rows)
     vocab = mt.category_vocabulary(rows)
     weights = mt.balanced_weights(rows).select(F.col("label").alias(mt.LABEL), F.col("weight").alias("_weight"))
-    shell = DelayModel(PipelineModel(stages=[]), vocab)
+    record = {"categorical_splits": categorical_splits}
+    shell = DelayModel(PipelineModel(stages=[]), vocab, record)
     prepared = shell.features(rows.join(F.broadcast(weights), mt.LABEL)).withColumn(
         "_label", F.col(mt.LABEL).cast("double"))
-    pipeline = _pipeline(dict(GBT_PARAMS, **(params or {}))).fit(prepared)
-    return DelayModel(pipeline, vocab)
+    settings = dict(GBT_PARAMS, **(params or {}))
+    if early_stopping_fraction > 0:
+        buckets = 1_000_000
+        draw = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(buckets))
+        prepared = prepared.withColumn("_stop_rows", draw < F.lit(int(early_stopping_fraction * buckets)))
+        settings["validationIndicatorCol"] = "_stop_rows"
+    pipeline = _pipeline(settings).fit(prepared)
+    return DelayModel(pipeline, vocab, record)
 
 
 def as_scored(scored_model_rows: DataFrame) -> DataFrame:
@@ -114,6 +140,7 @@ def train_and_validate(model_train: DataFrame, fraction: float = 0.2, seed: int
         model = train(train_side, params)
         auc = metrics.roc_auc(as_scored(model.score(val_side))).first()
         record = {
+            **model.record,
             "train_samples": train_side.count(),
             "val_samples": val_side.count(),
             "val_roc_auc": auc["roc_auc"] if auc else None,
