@@ -107,3 +107,33 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties=None, batch_size:
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+# Declared schema of the what-if scoring request log.
+SCENARIO_SCHEMA = (
+    "request_id bigint, requested_at timestamp, received_at timestamp, carrier_name string, "
+    "departing_airport string, previous_airport string, dep_time_blk string, month int, day_of_week int, "
+    "plane_age double, number_of_seats int, segment_number int, distance_group int, "
+    "prcp double, snow double, snwd double, tmax double, awnd double"
+)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whichever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_landing(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter a file stream watches for feed ``name``.
+
+    A feed stored as a folder of files is watched as that folder. A feed
+    stored as a single file is watched through its parent folder, restricted
+    to that file name, because a file stream source needs a folder.
+    """
+    path = feed_path(folder, name)
+    if is_directory(spark, path):
+        return path, None
+    return folder.rstrip("/"), path.rsplit("/", 1)[-1]
