@@ -207,15 +207,27 @@ def encode_features(df: DataFrame, maps: dict[str, dict], label: bool = True) ->
 
 # --- sampling, splitting, weights --------------------------------------------
 
-def exact_rank(df: DataFrame, u: str, partition: list[str] | None = None, buckets: int = 256) -> DataFrame:
+RANK_ROWS_PER_RANGE = 2_000_000
+
+
+def rank_buckets(rows: int, rows_per_range: int = RANK_ROWS_PER_RANGE) -> int:
+    """Ranges for :func:`exact_rank` so that one range holds about ``rows_per_range`` rows at most."""
+    return max(256, -(-rows // rows_per_range))
+
+
+def exact_rank(df: DataFrame, u: str, partition: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """1-based position of each row in ``u`` order (within ``partition``), computed in parallel.
 
     ``u`` must lie in [0, 1) and be roughly uniform (a seeded ``rand``), so
     ``floor(u * buckets)`` splits rows into even ranges; ranks are counted
     inside each range and offset by the sizes of earlier ranges, taken from a
-    table with one row per (partition, range). Also adds ``_group_rows``.
+    table with one row per (partition, range). Without ``buckets`` the range
+    count grows with the row count, so no range outgrows one task. Also adds
+    ``_group_rows``.
     """
     parts = list(partition or [])
+    if buckets is None:
+        buckets = rank_buckets(df.count())
     b = df.withColumn("_rb", F.floor(F.col(u) * buckets).cast("int"))
     inside = Window.partitionBy(*parts, "_rb").orderBy(u)
     ranked = b.withColumn("_rn", F.row_number().over(inside))
@@ -249,7 +261,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     if cut < 1.0 and candidates.count() < n:
         candidates = drawn
     scaled = candidates.withColumn("_v", F.col("_u") / F.lit(cut))
-    ranked = exact_rank(scaled, "_v")
+    ranked = exact_rank(scaled, "_v", buckets=rank_buckets(int(min(total, n + margin))))
     return ranked.where(F.col("_rank") <= n).select(*columns)
 
 
