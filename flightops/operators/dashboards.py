@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions import measures as M
 from flightops.functions.scalars import div0, month_name, pearson, percent
-from flightops.operators.star import checked_broadcast
+from flightops.operators.star import checked_broadcast, reason_values_sql, with_star_sql
 
 
 def _named(flights: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -332,3 +332,108 @@ def calendar_dimension(flights: DataFrame) -> DataFrame:
         (F.weekday(d) + 1).alias("day_of_week"),
         F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
     ).orderBy("calendar_date")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB statements over the raw feeds (registered as views under their feed
+# names) that state what the dashboard datasets above return; tests compare
+# each dataset with its statement.
+
+_OPERATED = "coalesce(cancelled, 0) = 0"
+_OTP_SQL = (f"coalesce(count(*) FILTER (WHERE {_OPERATED} AND coalesce(dep_del15, 0) = 0) * 1.0"
+            f" / nullif(count(*) FILTER (WHERE {_OPERATED}), 0), 0.0)")
+_DELAY_RATE_SQL = (f"coalesce(count(*) FILTER (WHERE {_OPERATED} AND dep_del15 = 1) * 1.0"
+                   f" / nullif(count(*) FILTER (WHERE {_OPERATED}), 0), 0.0)")
+
+MONTHLY_PERFORMANCE_SQL = with_star_sql(f"""
+SELECT month, {_OTP_SQL} AS otp, {_DELAY_RATE_SQL} AS delay_rate
+FROM flights GROUP BY month ORDER BY month
+""")
+
+OTP_BY_AIRLINE_SQL = with_star_sql(f"""
+SELECT carrier_name, count(*) AS total_flights, {_OTP_SQL} AS otp
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name ORDER BY otp DESC, carrier_name
+""")
+
+CANCELLATION_BY_AIRLINE_SQL = with_star_sql("""
+SELECT carrier_name, count(*) AS total_flights, CAST(sum(coalesce(cancelled, 0)) AS BIGINT) AS cancelled_flights,
+       sum(coalesce(cancelled, 0)) * 1.0 / count(*) AS cancellation_rate
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name ORDER BY cancellation_rate DESC, carrier_name
+""")
+
+AIRPORT_MAP_SQL = with_star_sql(f"""
+SELECT f.origin_airport_id, a.display_airport_name, a.latitude, a.longitude, f.total_flights, f.otp
+FROM (SELECT origin_airport_id, count(*) AS total_flights, {_OTP_SQL} AS otp
+      FROM flights GROUP BY origin_airport_id) f
+LEFT JOIN airports a USING (origin_airport_id)
+""")
+
+AIRPORT_BOTTLENECKS_SQL = with_star_sql(f"""
+SELECT a.display_airport_name AS airport_name, a.origin_city_name AS city, count(*) AS total_flights,
+       {_DELAY_RATE_SQL} AS delay_rate, avg(dep_delay_new) AS avg_dep_delay, sum(weather_delay) AS weather_minutes
+FROM flights f JOIN airports a USING (origin_airport_id)
+GROUP BY a.display_airport_name, a.origin_city_name
+""")
+
+AIRLINE_MATRIX_SQL = with_star_sql(f"""
+SELECT carrier_name, count(*) AS total_flights, {_OTP_SQL} AS otp, avg(dep_delay_new) AS avg_dep_delay,
+       sum(carrier_delay) AS carrier_minutes, sum(late_aircraft_delay) AS late_aircraft_minutes
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name ORDER BY carrier_name
+""")
+
+DAILY_CANCELLATIONS_SQL = with_star_sql("""
+SELECT flight_date, count(*) AS flights, CAST(sum(coalesce(cancelled, 0)) AS BIGINT) AS cancelled_flights,
+       avg(awnd) AS avg_awnd, avg(prcp) AS avg_prcp
+FROM flights GROUP BY flight_date ORDER BY flight_date
+""")
+
+WEEKDAY_BLOCK_GRID_SQL = with_star_sql(f"""
+SELECT day_of_week, dep_time_blk, count(*) AS flights, {_DELAY_RATE_SQL} AS delay_rate
+FROM flights GROUP BY day_of_week, dep_time_blk
+""")
+
+INBOUND_VS_OUTBOUND_SQL = with_star_sql("""
+, roles AS (
+  SELECT origin_airport_id AS airport_id, 1 AS outbound, 0 AS inbound, dep_delay_new AS dep, NULL::DOUBLE AS arr
+  FROM flights
+  UNION ALL
+  SELECT dest_airport_id, 0, 1, NULL::DOUBLE, arr_delay_new FROM flights
+)
+SELECT r.airport_id, a.display_airport_name, CAST(sum(outbound) AS BIGINT) AS outbound_flights,
+       CAST(sum(inbound) AS BIGINT) AS inbound_flights, avg(dep) AS avg_outbound_dep_delay,
+       avg(arr) AS avg_inbound_arr_delay
+FROM roles r LEFT JOIN airports a ON a.origin_airport_id = r.airport_id
+GROUP BY r.airport_id, a.display_airport_name
+""")
+
+CANCELLATIONS_BY_CODE_SQL = with_star_sql(f"""
+, reasons(reason_code, reason_description) AS (VALUES {reason_values_sql()})
+, codes(cancellation_code) AS (VALUES ('A'), ('B'), ('C'), ('D'))
+SELECT c.cancellation_code, r.reason_description,
+       (SELECT count(*) FROM flights f WHERE f.cancelled = 1 AND f.cancellation_code = c.cancellation_code)
+         AS cancellations
+FROM codes c JOIN reasons r ON r.reason_code = 'CANCEL_' || c.cancellation_code
+""")
+
+MINUTES_BY_CAUSE_SQL = with_star_sql(f"""
+, reasons(reason_code, reason_description) AS (VALUES {reason_values_sql()})
+, totals AS (
+  SELECT coalesce(sum(carrier_delay), 0) AS carrier, coalesce(sum(weather_delay), 0) AS weather,
+         coalesce(sum(nas_delay), 0) AS nas, coalesce(sum(security_delay), 0) AS security,
+         coalesce(sum(late_aircraft_delay), 0) AS late_aircraft
+  FROM flights
+)
+, causes AS (
+  SELECT 'CARRIER' AS reason_code, carrier AS minutes FROM totals
+  UNION ALL SELECT 'WEATHER', weather FROM totals
+  UNION ALL SELECT 'NAS', nas FROM totals
+  UNION ALL SELECT 'SECURITY', security FROM totals
+  UNION ALL SELECT 'LATE_AIRCRAFT', late_aircraft FROM totals
+)
+SELECT c.reason_code, r.reason_description, CAST(c.minutes AS DOUBLE) AS minutes,
+       coalesce(c.minutes / nullif(sum(c.minutes) OVER (), 0), 0.0) AS share
+FROM causes c JOIN reasons r USING (reason_code)
+""")
