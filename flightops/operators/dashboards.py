@@ -437,3 +437,105 @@ SELECT c.reason_code, r.reason_description, CAST(c.minutes AS DOUBLE) AS minutes
        coalesce(c.minutes / nullif(sum(c.minutes) OVER (), 0), 0.0) AS share
 FROM causes c JOIN reasons r USING (reason_code)
 """)
+
+CALENDAR_DIMENSION_SQL = with_star_sql("""
+, days AS (
+  SELECT CAST(d AS DATE) AS calendar_date
+  FROM (SELECT min(flight_date) AS lo, max(flight_date) AS hi FROM flights) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+  WHERE b.lo IS NOT NULL
+)
+, daily AS (SELECT flight_date, count(*) AS n FROM flights GROUP BY flight_date)
+SELECT calendar_date, year(calendar_date) AS year, quarter(calendar_date) AS quarter,
+       month(calendar_date) AS month, monthname(calendar_date) AS month_name,
+       day(calendar_date) AS day_of_month, isodow(calendar_date) AS day_of_week,
+       coalesce(daily.n, 0) AS flights
+FROM days LEFT JOIN daily ON daily.flight_date = days.calendar_date
+ORDER BY calendar_date
+""")
+
+CANCELLATION_KPIS_SQL = with_star_sql("""
+, top AS (
+  SELECT cancellation_code, count(*) AS n FROM flights
+  WHERE cancelled = 1 AND cancellation_code IS NOT NULL
+  GROUP BY cancellation_code ORDER BY n DESC, cancellation_code LIMIT 1
+)
+SELECT coalesce(sum(coalesce(cancelled, 0)) * 1.0 / nullif(count(*), 0), 0.0) AS cancellation_rate,
+       CAST(coalesce(sum(coalesce(cancelled, 0)), 0) AS BIGINT) AS cancelled_flights,
+       (SELECT cancellation_code FROM top) AS top_code,
+       coalesce((SELECT n FROM top), 0) AS top_code_count
+FROM flights
+""")
+
+CAUSE_SHARE_BY_AIRLINE_SQL = with_star_sql("""
+, sums AS (
+  SELECT carrier_name, coalesce(sum(carrier_delay), 0) AS c, coalesce(sum(weather_delay), 0) AS w,
+         coalesce(sum(nas_delay), 0) AS n, coalesce(sum(security_delay), 0) AS s,
+         coalesce(sum(late_aircraft_delay), 0) AS l
+  FROM flights JOIN airlines USING (op_unique_carrier) GROUP BY carrier_name
+)
+, causes AS (
+  SELECT carrier_name, 'CARRIER' AS reason_code, c AS minutes, c + w + n + s + l AS total FROM sums
+  UNION ALL SELECT carrier_name, 'WEATHER', w, c + w + n + s + l FROM sums
+  UNION ALL SELECT carrier_name, 'NAS', n, c + w + n + s + l FROM sums
+  UNION ALL SELECT carrier_name, 'SECURITY', s, c + w + n + s + l FROM sums
+  UNION ALL SELECT carrier_name, 'LATE_AIRCRAFT', l, c + w + n + s + l FROM sums
+)
+SELECT carrier_name, reason_code, CAST(minutes AS DOUBLE) AS minutes,
+       coalesce(minutes / nullif(total, 0), 0.0) AS share
+FROM causes
+""")
+
+WEATHER_DELAY_CURVE_SQL = with_star_sql("""
+, curve AS (
+  SELECT 'prcp' AS measure_by, prcp AS value, weather_delay FROM flights WHERE prcp IS NOT NULL
+  UNION ALL
+  SELECT 'snow', snow, weather_delay FROM flights WHERE snow IS NOT NULL
+)
+SELECT measure_by, value, count(*) AS flights, coalesce(sum(weather_delay), 0.0) AS weather_minutes,
+       coalesce(sum(weather_delay), 0.0) / count(*) AS avg_weather_delay
+FROM curve GROUP BY measure_by, value
+""")
+
+LATE_DAY_BUILDUP_SQL = with_star_sql("""
+, blocks AS (
+  SELECT dep_time_blk, sum(dep_del15) * 100.0 / count(*) AS delay_rate FROM flights GROUP BY dep_time_blk
+)
+SELECT dep_time_blk, delay_rate,
+       delay_rate - (SELECT delay_rate FROM blocks WHERE dep_time_blk = '0600-0659') AS excess_over_0600
+FROM blocks
+""")
+
+WEATHER_SENSITIVITY_SQL = with_star_sql("""
+, used AS (SELECT prcp, dep_delay_new FROM flights WHERE prcp IS NOT NULL AND dep_delay_new IS NOT NULL)
+, fit AS (
+  SELECT count(*) AS pairs,
+         CASE WHEN count(*) >= 2 AND var_pop(prcp) > 0 THEN covar_pop(dep_delay_new, prcp) / var_pop(prcp) END
+           AS slope
+  FROM used
+)
+SELECT pairs, slope, slope * 0.5 AS minutes_per_half_inch FROM fit
+""")
+
+BEST_WORST_AIRLINE_SQL = with_star_sql(f"""
+, ranked AS (
+  SELECT carrier_name, {_OTP_SQL} AS otp FROM flights JOIN airlines USING (op_unique_carrier)
+  GROUP BY carrier_name
+)
+SELECT * FROM (SELECT 'best' AS role, carrier_name, otp FROM ranked ORDER BY otp DESC, carrier_name LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst', carrier_name, otp FROM ranked ORDER BY otp ASC, carrier_name LIMIT 1)
+""")
+
+AIRPORT_KPIS_SQL = with_star_sql(f"""
+, worst AS (
+  SELECT a.display_airport_name, {_DELAY_RATE_SQL} AS delay_rate
+  FROM flights f JOIN airports a USING (origin_airport_id)
+  GROUP BY a.display_airport_name ORDER BY delay_rate DESC, a.display_airport_name LIMIT 1
+)
+SELECT avg(dep_delay_new) AS avg_dep_delay,
+       count(*) FILTER (WHERE {_OPERATED} AND dep_del15 = 1) AS delayed_flights,
+       (SELECT display_airport_name FROM worst) AS worst_airport,
+       (SELECT delay_rate FROM worst) AS worst_airport_delay_rate
+FROM flights
+""")

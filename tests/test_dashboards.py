@@ -18,6 +18,14 @@ CASES = [
     (J.inbound_vs_outbound, D.INBOUND_VS_OUTBOUND_SQL, False),
     (J.cancellations_by_code, D.CANCELLATIONS_BY_CODE_SQL, False),
     (J.minutes_by_cause, D.MINUTES_BY_CAUSE_SQL, False),
+    (J.calendar_dimension, D.CALENDAR_DIMENSION_SQL, True),
+    (J.cancellation_kpis, D.CANCELLATION_KPIS_SQL, False),
+    (J.cause_share_by_airline, D.CAUSE_SHARE_BY_AIRLINE_SQL, False),
+    (J.weather_delay_curve, D.WEATHER_DELAY_CURVE_SQL, False),
+    (J.late_day_buildup, D.LATE_DAY_BUILDUP_SQL, False),
+    (J.weather_sensitivity, D.WEATHER_SENSITIVITY_SQL, False),
+    (J.best_worst_airline, D.BEST_WORST_AIRLINE_SQL, False),
+    (J.airport_kpis, D.AIRPORT_KPIS_SQL, False),
 ]
 
 
