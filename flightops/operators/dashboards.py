@@ -539,3 +539,63 @@ SELECT avg(dep_delay_new) AS avg_dep_delay,
        (SELECT delay_rate FROM worst) AS worst_airport_delay_rate
 FROM flights
 """)
+
+FLEET_AGE_VS_DELAY_SQL = with_star_sql("""
+, planes AS (SELECT DISTINCT TAIL_NUM, PLANE_AGE FROM aircraft)
+, aged AS (
+  SELECT l.carrier_name, f.dep_delay_new,
+         CASE WHEN isnan(p.PLANE_AGE) THEN NULL ELSE p.PLANE_AGE END AS age
+  FROM flights f JOIN airlines l USING (op_unique_carrier)
+  LEFT JOIN planes p ON p.TAIL_NUM = f.tail_num
+)
+SELECT carrier_name, false AS is_overall, count(age) AS aged_flights, avg(age) AS avg_plane_age,
+       avg(dep_delay_new) AS avg_dep_delay
+FROM aged GROUP BY carrier_name
+UNION ALL
+SELECT NULL, true, count(age), avg(age), avg(dep_delay_new) FROM aged
+""")
+
+TOP_AIRLINE_WEEKDAY_OTP_SQL = with_star_sql(f"""
+, named AS (SELECT * FROM flights JOIN airlines USING (op_unique_carrier))
+, top AS (
+  SELECT carrier_name, row_number() OVER (ORDER BY {_OTP_SQL} DESC, carrier_name) AS overall_rank
+  FROM named GROUP BY carrier_name ORDER BY overall_rank LIMIT 5
+)
+SELECT n.carrier_name, CAST(t.overall_rank AS INTEGER) AS overall_rank, n.day_of_week, {_OTP_SQL} AS otp
+FROM named n JOIN top t USING (carrier_name)
+GROUP BY n.carrier_name, t.overall_rank, n.day_of_week
+""")
+
+DELAY_CAUSE_KPIS_SQL = with_star_sql("""
+, sums AS (
+  SELECT 'CARRIER' AS code, sum(carrier_delay) AS s FROM flights
+  UNION ALL SELECT 'WEATHER', sum(weather_delay) FROM flights
+  UNION ALL SELECT 'NAS', sum(nas_delay) FROM flights
+  UNION ALL SELECT 'SECURITY', sum(security_delay) FROM flights
+  UNION ALL SELECT 'LATE_AIRCRAFT', sum(late_aircraft_delay) FROM flights
+)
+SELECT (SELECT code FROM sums WHERE s > 0 ORDER BY s DESC, code LIMIT 1) AS largest_cause,
+       avg(carrier_delay) AS avg_carrier_delay, avg(weather_delay) AS avg_weather_delay
+FROM flights
+""")
+
+VOLUME_VS_DELAY_SQL = with_star_sql(f"""
+, per_airport AS (
+  SELECT origin_airport_id, count(*) AS total_flights, avg(dep_delay_new) AS avg_dep_delay,
+         {_DELAY_RATE_SQL} AS delay_rate
+  FROM flights GROUP BY origin_airport_id
+)
+, corr AS (
+  SELECT CASE WHEN count(avg_dep_delay) >= 2
+                   AND var_pop(total_flights) FILTER (WHERE avg_dep_delay IS NOT NULL) > 0
+                   AND var_pop(avg_dep_delay) > 0
+              THEN covar_pop(total_flights, avg_dep_delay)
+                   / sqrt(var_pop(total_flights) FILTER (WHERE avg_dep_delay IS NOT NULL) * var_pop(avg_dep_delay))
+         END AS volume_delay_corr,
+         CASE WHEN count(*) >= 2 AND var_pop(total_flights) > 0 AND var_pop(delay_rate) > 0
+              THEN covar_pop(total_flights, delay_rate) / sqrt(var_pop(total_flights) * var_pop(delay_rate))
+         END AS volume_rate_corr
+  FROM per_airport
+)
+SELECT p.*, c.volume_delay_corr, c.volume_rate_corr FROM per_airport p, corr c
+""")

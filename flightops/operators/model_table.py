@@ -285,3 +285,47 @@ def balanced_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     everything = Window.partitionBy()
     return g.select("label", "class_rows", (F.sum("class_rows").over(everything) / (
         F.count(F.lit(1)).over(everything) * F.col("class_rows"))).alias("weight")).orderBy("label")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB statements over the model table registered as the view ``model_train``;
+# tests compare the profiling and rate operators above with them.
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT DEP_DEL15 AS label, count(*) AS rows, count(*) * 1.0 / sum(count(*)) OVER () AS proportion
+FROM model_train WHERE DEP_DEL15 IS NOT NULL GROUP BY DEP_DEL15 ORDER BY label
+"""
+
+RATE_BY_CARRIER_SQL = """
+SELECT CARRIER_NAME AS carrier_name, count(DEP_DEL15) AS labelled_rows, avg(DEP_DEL15) AS delay_rate
+FROM model_train WHERE CARRIER_NAME IS NOT NULL GROUP BY CARRIER_NAME
+ORDER BY delay_rate DESC NULLS LAST, carrier_name
+"""
+
+RATE_BY_BLOCK_SQL = """
+SELECT DEP_TIME_BLK AS dep_time_blk, count(DEP_DEL15) AS labelled_rows, avg(DEP_DEL15) AS delay_rate
+FROM model_train WHERE DEP_TIME_BLK IS NOT NULL GROUP BY DEP_TIME_BLK ORDER BY dep_time_blk
+"""
+
+HISTORICAL_RATES_SQL = """
+SELECT 'global' AS dimension, '' AS key, count(DEP_DEL15) AS labelled_rows, avg(DEP_DEL15) AS rate
+FROM model_train
+UNION ALL
+SELECT 'carrier', CARRIER_NAME, count(DEP_DEL15), avg(DEP_DEL15)
+FROM model_train WHERE CARRIER_NAME IS NOT NULL GROUP BY CARRIER_NAME
+UNION ALL
+SELECT 'airport', DEPARTING_AIRPORT, count(DEP_DEL15), avg(DEP_DEL15)
+FROM model_train WHERE DEPARTING_AIRPORT IS NOT NULL GROUP BY DEPARTING_AIRPORT
+UNION ALL
+SELECT 'day', CAST(DAY_OF_WEEK AS VARCHAR), count(DEP_DEL15), avg(DEP_DEL15)
+FROM model_train WHERE DAY_OF_WEEK IS NOT NULL GROUP BY DAY_OF_WEEK
+UNION ALL
+SELECT 'block', DEP_TIME_BLK, count(DEP_DEL15), avg(DEP_DEL15)
+FROM model_train WHERE DEP_TIME_BLK IS NOT NULL GROUP BY DEP_TIME_BLK
+"""
+
+BALANCED_WEIGHTS_SQL = """
+SELECT DEP_DEL15 AS label, count(*) AS class_rows,
+       sum(count(*)) OVER () * 1.0 / (count(*) OVER () * count(*)) AS weight
+FROM model_train WHERE DEP_DEL15 IS NOT NULL GROUP BY DEP_DEL15 ORDER BY label
+"""

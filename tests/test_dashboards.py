@@ -26,6 +26,10 @@ CASES = [
     (J.weather_sensitivity, D.WEATHER_SENSITIVITY_SQL, False),
     (J.best_worst_airline, D.BEST_WORST_AIRLINE_SQL, False),
     (J.airport_kpis, D.AIRPORT_KPIS_SQL, False),
+    (J.fleet_age_vs_delay, D.FLEET_AGE_VS_DELAY_SQL, False),
+    (J.top_airline_weekday_otp, D.TOP_AIRLINE_WEEKDAY_OTP_SQL, False),
+    (J.delay_cause_kpis, D.DELAY_CAUSE_KPIS_SQL, False),
+    (J.volume_vs_delay, D.VOLUME_VS_DELAY_SQL, False),
 ]
 
 
