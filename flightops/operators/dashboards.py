@@ -599,3 +599,36 @@ VOLUME_VS_DELAY_SQL = with_star_sql(f"""
 )
 SELECT p.*, c.volume_delay_corr, c.volume_rate_corr FROM per_airport p, corr c
 """)
+
+MEASURES_BY_AIRLINE_MONTH_SQL = with_star_sql(f"""
+, m AS (
+  SELECT carrier_name, month, count(*) AS total_flights,
+         CAST(sum(coalesce(cancelled, 0)) AS BIGINT) AS cancelled_flights,
+         count(*) FILTER (WHERE {_OPERATED}) AS operated,
+         count(*) FILTER (WHERE {_OPERATED} AND dep_del15 = 1) AS delayed_flights,
+         count(*) FILTER (WHERE {_OPERATED} AND coalesce(dep_del15, 0) = 0) AS on_time_flights,
+         avg(dep_delay_new) AS avg_dep_delay, avg(arr_delay_new) AS avg_arr_delay,
+         sum(carrier_delay) AS carrier_minutes, sum(weather_delay) AS weather_minutes,
+         sum(nas_delay) AS nas_minutes, sum(security_delay) AS security_minutes,
+         sum(late_aircraft_delay) AS late_aircraft_minutes
+  FROM flights JOIN airlines USING (op_unique_carrier)
+  GROUP BY carrier_name, month
+)
+, t AS (
+  SELECT *, coalesce(carrier_minutes, 0) + coalesce(weather_minutes, 0) + coalesce(nas_minutes, 0)
+            + coalesce(security_minutes, 0) + coalesce(late_aircraft_minutes, 0) AS total_delay_minutes
+  FROM m
+)
+SELECT carrier_name, month, total_flights, cancelled_flights,
+       coalesce(cancelled_flights * 1.0 / nullif(total_flights, 0), 0.0) AS cancellation_rate,
+       delayed_flights, coalesce(delayed_flights * 1.0 / nullif(operated, 0), 0.0) AS delay_rate,
+       on_time_flights, coalesce(on_time_flights * 1.0 / nullif(operated, 0), 0.0) AS otp,
+       avg_dep_delay, avg_arr_delay, carrier_minutes, weather_minutes, nas_minutes, security_minutes,
+       late_aircraft_minutes, CAST(total_delay_minutes AS DOUBLE) AS total_delay_minutes,
+       coalesce(coalesce(carrier_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS carrier_share,
+       coalesce(coalesce(weather_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS weather_share,
+       coalesce(coalesce(nas_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS nas_share,
+       coalesce(coalesce(security_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS security_share,
+       coalesce(coalesce(late_aircraft_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS late_aircraft_share
+FROM t
+""")

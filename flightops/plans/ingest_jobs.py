@@ -237,3 +237,33 @@ def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("check_name", F.col("violations").cast("bigint")).orderBy(
         F.array_position(F.array(*[F.lit(n) for n in checks]), F.col("check_name")))
 
+
+
+# Reference SQL (DuckDB, over the raw feeds as views) of the feed checks above.
+VALIDATE_RAW_FEEDS_SQL = star.with_star_sql("""
+, keyed AS (
+  SELECT * FROM ontime_reporting
+  WHERE OP_UNIQUE_CARRIER IS NOT NULL AND ORIGIN_AIRPORT_ID IS NOT NULL AND DEST_AIRPORT_ID IS NOT NULL
+)
+SELECT * FROM (VALUES
+  ('carrier_null_key',
+   (SELECT count(*) FROM carrier_decode WHERE OP_UNIQUE_CARRIER IS NULL OR CARRIER_NAME IS NULL)),
+  ('carrier_duplicate_key',
+   (SELECT count(*) FROM (SELECT OP_UNIQUE_CARRIER FROM carrier_decode
+                          WHERE OP_UNIQUE_CARRIER IS NOT NULL AND CARRIER_NAME IS NOT NULL
+                          GROUP BY OP_UNIQUE_CARRIER HAVING count(*) > 1))),
+  ('airport_null_key', (SELECT count(*) FROM airport_list WHERE ORIGIN_AIRPORT_ID IS NULL)),
+  ('airport_duplicate_key',
+   (SELECT count(*) FROM (SELECT ORIGIN_AIRPORT_ID FROM airport_list WHERE ORIGIN_AIRPORT_ID IS NOT NULL
+                          GROUP BY ORIGIN_AIRPORT_ID HAVING count(*) > 1))),
+  ('flight_null_key',
+   (SELECT count(*) FROM ontime_reporting
+    WHERE OP_UNIQUE_CARRIER IS NULL OR ORIGIN_AIRPORT_ID IS NULL OR DEST_AIRPORT_ID IS NULL)),
+  ('flight_unknown_carrier',
+   (SELECT count(*) FROM keyed WHERE OP_UNIQUE_CARRIER NOT IN (SELECT op_unique_carrier FROM airlines))),
+  ('flight_unknown_origin',
+   (SELECT count(*) FROM keyed WHERE ORIGIN_AIRPORT_ID NOT IN (SELECT origin_airport_id FROM airports))),
+  ('flight_unknown_dest',
+   (SELECT count(*) FROM keyed WHERE DEST_AIRPORT_ID NOT IN (SELECT origin_airport_id FROM airports)))
+) AS checks(check_name, violations)
+""")

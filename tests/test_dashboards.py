@@ -30,6 +30,7 @@ CASES = [
     (J.top_airline_weekday_otp, D.TOP_AIRLINE_WEEKDAY_OTP_SQL, False),
     (J.delay_cause_kpis, D.DELAY_CAUSE_KPIS_SQL, False),
     (J.volume_vs_delay, D.VOLUME_VS_DELAY_SQL, False),
+    (J.measures_by_airline_month, D.MEASURES_BY_AIRLINE_MONTH_SQL, False),
 ]
 
 
