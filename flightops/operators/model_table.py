@@ -329,3 +329,55 @@ SELECT DEP_DEL15 AS label, count(*) AS class_rows,
        sum(count(*)) OVER () * 1.0 / (count(*) OVER () * count(*)) AS weight
 FROM model_train WHERE DEP_DEL15 IS NOT NULL GROUP BY DEP_DEL15 ORDER BY label
 """
+
+CATEGORY_VOCABULARY_SQL = """
+WITH lab AS (SELECT * FROM model_train WHERE DEP_DEL15 IS NOT NULL),
+long AS (
+  SELECT 'DEP_TIME_BLK' AS feature, coalesce(DEP_TIME_BLK, 'UNKNOWN') AS value FROM lab
+  UNION ALL SELECT 'CARRIER_NAME', coalesce(CARRIER_NAME, 'UNKNOWN') FROM lab
+  UNION ALL SELECT 'DEPARTING_AIRPORT', coalesce(DEPARTING_AIRPORT, 'UNKNOWN') FROM lab
+  UNION ALL SELECT 'PREVIOUS_AIRPORT', coalesce(PREVIOUS_AIRPORT, 'UNKNOWN') FROM lab
+),
+counts AS (SELECT feature, value, count(*) AS n FROM long GROUP BY feature, value),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY feature) > 240 AS capped,
+         row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) AS r
+  FROM counts
+),
+mapped AS (
+  SELECT DISTINCT feature, CASE WHEN capped AND r > 230 THEN 'OTHER' ELSE value END AS category, capped
+  FROM ranked
+),
+ordered AS (
+  SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS INTEGER) AS position,
+         category, capped
+  FROM mapped
+)
+SELECT * FROM ordered
+UNION ALL
+SELECT feature, CAST(count(*) AS INTEGER), 'UNKNOWN', bool_or(capped) FROM ordered
+GROUP BY feature HAVING NOT bool_or(category = 'UNKNOWN')
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH m AS (
+  SELECT row_number() OVER () AS rid, CAST(DEP_DEL15 AS DOUBLE) AS DEP_DEL15,
+         CASE WHEN isnan(PRCP) THEN NULL ELSE PRCP END AS PRCP,
+         CASE WHEN isnan(SNOW) THEN NULL ELSE SNOW END AS SNOW,
+         CASE WHEN isnan(SNWD) THEN NULL ELSE SNWD END AS SNWD,
+         CASE WHEN isnan(TMAX) THEN NULL ELSE TMAX END AS TMAX,
+         CASE WHEN isnan(AWND) THEN NULL ELSE AWND END AS AWND,
+         CASE WHEN isnan(PLANE_AGE) THEN NULL ELSE PLANE_AGE END AS PLANE_AGE
+  FROM model_train
+),
+long AS (UNPIVOT m ON DEP_DEL15, PRCP, SNOW, SNWD, TMAX, AWND, PLANE_AGE INTO NAME col VALUE v),
+fits AS (
+  SELECT a.col AS col_a, b.col AS col_b, count(*) AS pairs,
+         CASE WHEN count(*) >= 2 AND var_pop(a.v) > 0 AND var_pop(b.v) > 0
+              THEN covar_pop(a.v, b.v) / sqrt(var_pop(a.v) * var_pop(b.v)) END AS corr
+  FROM long a JOIN long b USING (rid) GROUP BY a.col, b.col
+),
+names(name) AS (VALUES ('DEP_DEL15'), ('PRCP'), ('SNOW'), ('SNWD'), ('TMAX'), ('AWND'), ('PLANE_AGE'))
+SELECT x.name AS col_a, y.name AS col_b, coalesce(f.pairs, 0) AS pairs, f.corr
+FROM names x CROSS JOIN names y LEFT JOIN fits f ON f.col_a = x.name AND f.col_b = y.name
+"""
