@@ -381,3 +381,39 @@ names(name) AS (VALUES ('DEP_DEL15'), ('PRCP'), ('SNOW'), ('SNWD'), ('TMAX'), ('
 SELECT x.name AS col_a, y.name AS col_b, coalesce(f.pairs, 0) AS pairs, f.corr
 FROM names x CROSS JOIN names y LEFT JOIN fits f ON f.col_a = x.name AND f.col_b = y.name
 """
+
+
+def _vocab_code_sql(column: str) -> str:
+    value = f"coalesce(CAST(t.{column} AS VARCHAR), 'UNKNOWN')"
+    mapped = (f"CASE WHEN (SELECT bool_or(capped) FROM vocab WHERE feature = '{column}') "
+              f"AND {value} NOT IN (SELECT value FROM kept WHERE feature = '{column}') "
+              f"THEN 'OTHER' ELSE {value} END")
+    return (f"coalesce((SELECT CAST(position AS DOUBLE) FROM vocab WHERE feature = '{column}' "
+            f"AND category = {mapped}), -1.0) AS {column}")
+
+
+def _numeric_sql(column: str) -> str:
+    as_double = f"TRY_CAST(t.{column} AS DOUBLE)"
+    return f"CASE WHEN isnan({as_double}) THEN NULL ELSE {as_double} END AS {column}"
+
+
+ENCODE_MODEL_FEATURES_SQL = f"""
+WITH lab AS (SELECT * FROM model_train WHERE DEP_DEL15 IS NOT NULL),
+long AS (
+  SELECT 'DEP_TIME_BLK' AS feature, coalesce(DEP_TIME_BLK, 'UNKNOWN') AS value FROM lab
+  UNION ALL SELECT 'CARRIER_NAME', coalesce(CARRIER_NAME, 'UNKNOWN') FROM lab
+  UNION ALL SELECT 'DEPARTING_AIRPORT', coalesce(DEPARTING_AIRPORT, 'UNKNOWN') FROM lab
+  UNION ALL SELECT 'PREVIOUS_AIRPORT', coalesce(PREVIOUS_AIRPORT, 'UNKNOWN') FROM lab
+),
+counts AS (SELECT feature, value, count(*) AS n FROM long GROUP BY feature, value),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY feature) > 240 AS capped,
+         row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) AS r
+  FROM counts
+),
+kept AS (SELECT feature, value FROM ranked WHERE NOT capped OR r <= 230),
+vocab AS ({CATEGORY_VOCABULARY_SQL})
+SELECT t.DEP_DEL15 AS label, {", ".join(_vocab_code_sql(c) for c in CATEGORICAL)},
+       {", ".join(_numeric_sql(c) for c in NUMERIC)}
+FROM model_test t
+"""

@@ -16,6 +16,7 @@ CASES = [
     (J.balanced_weights, mt.BALANCED_WEIGHTS_SQL, True),
     (J.category_vocabulary, mt.CATEGORY_VOCABULARY_SQL, False),
     (J.correlation_matrix, mt.CORRELATION_MATRIX_SQL, False),
+    (J.encode_model_features, mt.ENCODE_MODEL_FEATURES_SQL, False),
 ]
 
 
