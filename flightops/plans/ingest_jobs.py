@@ -267,3 +267,28 @@ SELECT * FROM (VALUES
    (SELECT count(*) FROM keyed WHERE DEST_AIRPORT_ID NOT IN (SELECT origin_airport_id FROM airports)))
 ) AS checks(check_name, violations)
 """)
+
+# Reference SQL of the publishing jobs' read-back counts.
+LOAD_STAR_SCHEMA_SQL = star.with_star_sql("""
+SELECT 'airlines' AS table_name, (SELECT count(*) FROM airlines) AS row_count
+UNION ALL SELECT 'airports', (SELECT count(*) FROM airports)
+UNION ALL SELECT 'delay_reasons', 9
+UNION ALL SELECT 'flights', (SELECT count(*) FROM flights)
+""")
+
+WRITE_FACT_LAYOUT_SQL = star.with_star_sql("""
+SELECT month, count(*) AS row_count FROM flights GROUP BY month
+""")
+
+EXPORT_REPORT_PACK_SQL = star.with_star_sql("""
+SELECT 'kpi_summary' AS dataset, 1 AS row_count
+UNION ALL SELECT 'airline_leaderboard', least(5, (SELECT count(DISTINCT carrier_name) FROM flights
+                                                  JOIN airlines USING (op_unique_carrier)))
+UNION ALL SELECT 'airline_otp_total', (SELECT count(DISTINCT carrier_name) + 1 FROM flights
+                                        JOIN airlines USING (op_unique_carrier))
+UNION ALL SELECT 'airport_delay_table', least(10, (SELECT count(*) FROM (
+                  SELECT DISTINCT a.display_airport_name, a.origin_city_name FROM flights f
+                  JOIN airports a USING (origin_airport_id))))
+UNION ALL SELECT 'monthly_trend', (SELECT count(DISTINCT month) FROM flights)
+UNION ALL SELECT 'flight_detail', (SELECT count(*) FROM flights)
+""")

@@ -19,3 +19,27 @@ def test_feed_checks_on_odd_rows(spark):
         pytest.skip("no odd-rows copy of the feeds beside the scale folders")
     assert_same_rows(ingest_jobs.validate_raw_feeds(spark, odd), odd, ingest_jobs.VALIDATE_RAW_FEEDS_SQL,
                      ordered=True)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (ingest_jobs.load_star_schema, ingest_jobs.LOAD_STAR_SCHEMA_SQL),
+    (ingest_jobs.write_fact_layout, ingest_jobs.WRITE_FACT_LAYOUT_SQL),
+    (ingest_jobs.export_report_pack, ingest_jobs.EXPORT_REPORT_PACK_SQL),
+], ids=["load_star_schema", "write_fact_layout", "export_report_pack"])
+def test_published_row_counts(spark, mid_dir, job, sql):
+    assert_same_rows(job(spark, mid_dir), mid_dir, sql)
+
+
+def test_fact_layout_round_trip(spark, mid_dir, scratch, capsys):
+    path = os.path.join(scratch, "fact-layout")
+    ingest_jobs.write_fact_layout(spark, mid_dir, path=path)
+    back = spark.read.parquet(path)
+    facts = ingest_jobs.star_tables(spark, mid_dir)["flights"]
+    cols = [c for c in facts.columns if c != "flight_id"]
+    assert back.count() == facts.count()
+    assert back.select(*cols).exceptAll(facts.select(*cols)).count() == 0
+    assert back.select("flight_id").distinct().count() == back.count()
+    # A month filter reads only that month's folder.
+    capsys.readouterr()
+    back.where("month = 3").explain()
+    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
