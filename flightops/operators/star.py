@@ -55,14 +55,12 @@ WEATHER_VALUES = ["prcp", "snow", "snwd", "tmax", "awnd"]
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counted once per plan and input file set.
 
-    The count runs on the small side only (and stops after ``max_rows + 1``
-    rows). A larger table is returned unmarked, so the planner and adaptive
-    execution pick a shuffled join instead. The outcome is remembered per
-    plan and input file set, so a dimension used by several joins of one job
-    is counted once; rewritten inputs have new files and are counted again.
+    The count stops after ``max_rows + 1`` rows. The outcome is remembered per
+    plan and input files, so a table used by several joins of one job is
+    counted once; rewritten inputs have new files and are counted again.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
            tuple(sorted(df.inputFiles())), max_rows)
@@ -70,6 +68,21 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
         _SIZE_CHECKS[key] = small
+    return small
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The count runs on the small side only (see :func:`proven_small`). A larger
+    table is returned unmarked, so the planner and adaptive execution pick a
+    shuffled join instead.
+    """
+    return F.broadcast(df) if proven_small(df, max_rows) else df
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check of a table containing it has passed."""
     return F.broadcast(df) if small else df
 
 
