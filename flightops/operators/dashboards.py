@@ -334,6 +334,16 @@ def calendar_dimension(flights: DataFrame) -> DataFrame:
     ).orderBy("calendar_date")
 
 
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per origin-destination route and month: flights, delay rate of operated flights and mean delay.
+
+    One grouped aggregation on (origin, dest, month); a hub's routes spread
+    over many keys, so no key holds a hub's whole traffic.
+    """
+    return measures(flights, ["total_flights", "delay_rate", "avg_dep_delay"],
+                    ["origin", "dest", "month"]).orderBy("origin", "dest", "month")
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the raw feeds (registered as views under their feed
 # names) that state what the dashboard datasets above return; tests compare
@@ -632,3 +642,9 @@ SELECT carrier_name, month, total_flights, cancelled_flights,
        coalesce(coalesce(late_aircraft_minutes, 0) / nullif(total_delay_minutes, 0), 0.0) AS late_aircraft_share
 FROM t
 """)
+
+ROUTE_DELAY_TREND_SQL = with_star_sql(f"""
+SELECT origin, dest, month, count(*) AS total_flights, {_DELAY_RATE_SQL} AS delay_rate,
+       avg(dep_delay_new) AS avg_dep_delay
+FROM flights GROUP BY origin, dest, month ORDER BY origin, dest, month
+""")

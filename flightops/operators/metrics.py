@@ -201,3 +201,22 @@ def roc_auc_binned(scored: DataFrame, bins: int = 100_000) -> DataFrame:
         F.col("positives").cast("bigint").alias("positives"), F.col("negatives").cast("bigint").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("s") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("roc_auc_approx"))
+
+
+def calibration_table(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Mean predicted score against observed positive rate in ``bands`` equal-width score bands.
+
+    Band ``b`` holds scores in [b / bands, (b + 1) / bands), the last band
+    also 1.0. Every band appears; an empty one has 0 rows and NULL means.
+    One partial aggregation; the band grid is generated, not collected.
+    """
+    band = F.least(F.greatest(F.floor(F.col("score") * bands), F.lit(0)), F.lit(bands - 1)).cast("int")
+    g = scored.select(band.alias("band"), "score", "label").groupBy("band").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"))
+    grid = scored.sparkSession.range(bands).select(F.col("id").cast("int").alias("band"))
+    return grid.join(F.broadcast(g), "band", "left").select(
+        "band", (F.col("band") / F.lit(float(bands))).alias("score_from"),
+        ((F.col("band") + 1) / F.lit(float(bands))).alias("score_to"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "mean_score", "observed_rate"
+    ).orderBy("band")

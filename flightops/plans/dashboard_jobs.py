@@ -139,3 +139,7 @@ def airport_drill_through(spark: SparkSession, folder: str, city: str | None = N
     if city is None:
         city = busiest_city(star_from_feeds(spark, folder).flights, s.airports)
     return star_ops.slice_facts(s.flights, s.airports, city, months)
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.route_delay_trend(star_from_feeds(spark, folder).flights)

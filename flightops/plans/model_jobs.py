@@ -207,3 +207,8 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return read_artifact(spark, f"{root}/test_metrics",
                          "test_samples bigint, test_accuracy double, test_macro_f1 double, "
                          "test_weighted_f1 double, test_roc_auc double")
+
+
+def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted delay probability against observed delay rate in ten bands of scored test rows."""
+    return metrics.calibration_table(mdl.as_scored(saved_model(spark, folder).score(_test(spark, folder))))

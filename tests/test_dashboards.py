@@ -31,6 +31,7 @@ CASES = [
     (J.delay_cause_kpis, D.DELAY_CAUSE_KPIS_SQL, False),
     (J.volume_vs_delay, D.VOLUME_VS_DELAY_SQL, False),
     (J.measures_by_airline_month, D.MEASURES_BY_AIRLINE_MONTH_SQL, False),
+    (J.route_delay_trend, D.ROUTE_DELAY_TREND_SQL, True),
 ]
 
 

@@ -124,3 +124,17 @@ def test_score_separation(scored):
     mp = sum(s for label, s, _ in rows if label == 1) / sum(1 for label, _, _ in rows if label == 1)
     mn = sum(s for label, s, _ in rows if label == 0) / sum(1 for label, _, _ in rows if label == 0)
     assert math.isclose(metrics.score_separation(scored).first().separation, mp - mn)
+
+
+def test_calibration_table_matches_brute_force(scored):
+    rows = _rows()
+    got = {r.band: r for r in metrics.calibration_table(scored).collect()}
+    assert sorted(got) == list(range(10))
+    for b in range(10):
+        members = [(label, s) for label, s, _ in rows if min(9, max(0, math.floor(s * 10))) == b]
+        assert got[b].rows == len(members)
+        if members:
+            assert math.isclose(got[b].mean_score, sum(s for _, s in members) / len(members))
+            assert math.isclose(got[b].observed_rate, sum(label for label, _ in members) / len(members))
+        else:
+            assert got[b].mean_score is None and got[b].observed_rate is None
