@@ -344,6 +344,50 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
                     ["origin", "dest", "month"]).orderBy("origin", "dest", "month")
 
 
+# Lower band edges of the weather page's bands: precipitation and snowfall
+# in inches, wind speed in miles per hour. A band runs from its edge to the
+# next one; the last band is open above.
+WEATHER_BANDS = {
+    "prcp": [0.0, 0.01, 0.1, 0.5, 1.0],
+    "snow": [0.0, 0.1, 1.0, 3.0],
+    "awnd": [0.0, 5.0, 10.0, 15.0, 20.0],
+}
+
+
+def _band_edges(value, edges):
+    """(lower, upper) edge of the band holding ``value``; lower NULL below the first edge."""
+    lower = F.lit(None).cast("double")
+    upper = F.lit(edges[0])
+    for i, e in enumerate(edges):
+        nxt = F.lit(edges[i + 1]) if i + 1 < len(edges) else F.lit(None).cast("double")
+        lower = F.when(value >= e, F.lit(e)).otherwise(lower)
+        upper = F.when(value >= e, nxt).otherwise(upper)
+    return lower, upper
+
+
+def weather_delay_by_band(flights: DataFrame, bands: dict[str, list[float]] = WEATHER_BANDS) -> DataFrame:
+    """Per weather measure and band: flights, delay rate of operated flights and weather-caused minutes.
+
+    Each flight contributes one row per measure it has a value for (an
+    ``explode`` of at most three structs); one grouped aggregation follows.
+    weather_minutes sums non-NULL weather_delay (0 when none);
+    avg_weather_delay divides it by the band's flights.
+    """
+    parts = []
+    for measure, edges in bands.items():
+        lower, upper = _band_edges(F.col(measure), edges)
+        parts.append(F.when(F.col(measure).isNotNull(), F.struct(
+            F.lit(measure).alias("measure_by"), lower.alias("band_from"), upper.alias("band_to"))))
+    rows = flights.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("b"),
+                          "cancelled", "dep_del15", "weather_delay").select("b.*", "cancelled", "dep_del15",
+                                                                            "weather_delay")
+    g = rows.groupBy("measure_by", "band_from", "band_to").agg(
+        M.total_flights().alias("flights"), M.delay_rate().alias("delay_rate"),
+        F.coalesce(F.sum("weather_delay"), F.lit(0.0)).alias("weather_minutes"))
+    return g.select("*", (F.col("weather_minutes") / F.col("flights")).alias("avg_weather_delay")).orderBy(
+        "measure_by", F.asc_nulls_first("band_from"))
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the raw feeds (registered as views under their feed
 # names) that state what the dashboard datasets above return; tests compare
@@ -648,3 +692,35 @@ SELECT origin, dest, month, count(*) AS total_flights, {_DELAY_RATE_SQL} AS dela
        avg(dep_delay_new) AS avg_dep_delay
 FROM flights GROUP BY origin, dest, month ORDER BY origin, dest, month
 """)
+
+WEATHER_DELAY_BY_BAND_SQL = with_star_sql(f"""
+, banded AS (
+  SELECT 'prcp' AS measure_by,
+         CASE WHEN prcp >= 1.0 THEN 1.0 WHEN prcp >= 0.5 THEN 0.5 WHEN prcp >= 0.1 THEN 0.1
+              WHEN prcp >= 0.01 THEN 0.01 WHEN prcp >= 0.0 THEN 0.0 END AS band_from,
+         CASE WHEN prcp >= 1.0 THEN NULL WHEN prcp >= 0.5 THEN 1.0 WHEN prcp >= 0.1 THEN 0.5
+              WHEN prcp >= 0.01 THEN 0.1 WHEN prcp >= 0.0 THEN 0.01 ELSE 0.0 END AS band_to,
+         cancelled, dep_del15, weather_delay
+  FROM flights WHERE prcp IS NOT NULL
+  UNION ALL
+  SELECT 'snow',
+         CASE WHEN snow >= 3.0 THEN 3.0 WHEN snow >= 1.0 THEN 1.0 WHEN snow >= 0.1 THEN 0.1
+              WHEN snow >= 0.0 THEN 0.0 END,
+         CASE WHEN snow >= 3.0 THEN NULL WHEN snow >= 1.0 THEN 3.0 WHEN snow >= 0.1 THEN 1.0
+              WHEN snow >= 0.0 THEN 0.1 ELSE 0.0 END,
+         cancelled, dep_del15, weather_delay
+  FROM flights WHERE snow IS NOT NULL
+  UNION ALL
+  SELECT 'awnd',
+         CASE WHEN awnd >= 20.0 THEN 20.0 WHEN awnd >= 15.0 THEN 15.0 WHEN awnd >= 10.0 THEN 10.0
+              WHEN awnd >= 5.0 THEN 5.0 WHEN awnd >= 0.0 THEN 0.0 END,
+         CASE WHEN awnd >= 20.0 THEN NULL WHEN awnd >= 15.0 THEN 20.0 WHEN awnd >= 10.0 THEN 15.0
+              WHEN awnd >= 5.0 THEN 10.0 WHEN awnd >= 0.0 THEN 5.0 ELSE 0.0 END,
+         cancelled, dep_del15, weather_delay
+  FROM flights WHERE awnd IS NOT NULL
+)
+SELECT measure_by, band_from, band_to, count(*) AS flights, {_DELAY_RATE_SQL} AS delay_rate,
+       coalesce(sum(weather_delay), 0.0) AS weather_minutes,
+       coalesce(sum(weather_delay), 0.0) / count(*) AS avg_weather_delay
+FROM banded GROUP BY measure_by, band_from, band_to
+""")

@@ -143,3 +143,7 @@ def airport_drill_through(spark: SparkSession, folder: str, city: str | None = N
 
 def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     return D.route_delay_trend(star_from_feeds(spark, folder).flights)
+
+
+def weather_delay_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    return D.weather_delay_by_band(star_from_feeds(spark, folder).flights)

@@ -32,6 +32,7 @@ CASES = [
     (J.volume_vs_delay, D.VOLUME_VS_DELAY_SQL, False),
     (J.measures_by_airline_month, D.MEASURES_BY_AIRLINE_MONTH_SQL, False),
     (J.route_delay_trend, D.ROUTE_DELAY_TREND_SQL, True),
+    (J.weather_delay_by_band, D.WEATHER_DELAY_BY_BAND_SQL, False),
 ]
 
 
