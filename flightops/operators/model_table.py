@@ -417,3 +417,21 @@ SELECT t.DEP_DEL15 AS label, {", ".join(_vocab_code_sql(c) for c in CATEGORICAL)
        {", ".join(_numeric_sql(c) for c in NUMERIC)}
 FROM model_test t
 """
+
+PROFILE_COLUMNS_SQL = """
+WITH types AS (
+  SELECT column_name,
+         CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                          WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type,
+         column_type = 'DOUBLE' AS floating
+  FROM (DESCRIBE model_train)
+),
+vals AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM model_train) ON COLUMNS(*) INTO NAME column_name VALUE v),
+present AS (
+  SELECT vals.column_name, count(*) FILTER (WHERE NOT (types.floating AND lower(v) = 'nan')) AS non_null
+  FROM vals JOIN types USING (column_name) GROUP BY vals.column_name
+)
+SELECT t.column_name, t.data_type, coalesce(p.non_null, 0) AS non_null,
+       (SELECT count(*) FROM model_train) AS row_count
+FROM types t LEFT JOIN present p USING (column_name)
+"""

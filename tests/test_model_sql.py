@@ -17,6 +17,7 @@ CASES = [
     (J.category_vocabulary, mt.CATEGORY_VOCABULARY_SQL, False),
     (J.correlation_matrix, mt.CORRELATION_MATRIX_SQL, False),
     (J.encode_model_features, mt.ENCODE_MODEL_FEATURES_SQL, False),
+    (J.profile_columns, mt.PROFILE_COLUMNS_SQL, False),
 ]
 
 
