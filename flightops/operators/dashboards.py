@@ -388,6 +388,12 @@ def weather_delay_by_band(flights: DataFrame, bands: dict[str, list[float]] = WE
         "measure_by", F.asc_nulls_first("band_from"))
 
 
+def distance_group_delay(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per airline name and distance group: flights, delay rate of operated flights and mean delay."""
+    return measures(_named(flights, airlines), ["total_flights", "delay_rate", "avg_dep_delay"],
+                    ["carrier_name", "distance_group"]).orderBy("carrier_name", "distance_group")
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the raw feeds (registered as views under their feed
 # names) that state what the dashboard datasets above return; tests compare
@@ -724,3 +730,10 @@ SELECT measure_by, band_from, band_to, count(*) AS flights, {_DELAY_RATE_SQL} AS
        coalesce(sum(weather_delay), 0.0) / count(*) AS avg_weather_delay
 FROM banded GROUP BY measure_by, band_from, band_to
 """)
+
+DISTANCE_GROUP_DELAY_SQL = with_star_sql(f"""
+SELECT carrier_name, distance_group, count(*) AS total_flights, {_DELAY_RATE_SQL} AS delay_rate,
+       avg(dep_delay_new) AS avg_dep_delay
+FROM flights JOIN airlines USING (op_unique_carrier)
+GROUP BY carrier_name, distance_group ORDER BY carrier_name, distance_group NULLS FIRST
+""")

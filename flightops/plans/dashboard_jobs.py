@@ -147,3 +147,8 @@ def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_delay_by_band(spark: SparkSession, folder: str) -> DataFrame:
     return D.weather_delay_by_band(star_from_feeds(spark, folder).flights)
+
+
+def distance_group_delay(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_feeds(spark, folder)
+    return D.distance_group_delay(s.flights, s.airlines)

@@ -33,6 +33,7 @@ CASES = [
     (J.measures_by_airline_month, D.MEASURES_BY_AIRLINE_MONTH_SQL, False),
     (J.route_delay_trend, D.ROUTE_DELAY_TREND_SQL, True),
     (J.weather_delay_by_band, D.WEATHER_DELAY_BY_BAND_SQL, False),
+    (J.distance_group_delay, D.DISTANCE_GROUP_DELAY_SQL, False),
 ]
 
 
