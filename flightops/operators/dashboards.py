@@ -394,6 +394,21 @@ def distance_group_delay(flights: DataFrame, airlines: DataFrame) -> DataFrame:
                     ["carrier_name", "distance_group"]).orderBy("carrier_name", "distance_group")
 
 
+def cancellation_by_weather_band(flights: DataFrame, bands: dict[str, list[float]] = WEATHER_BANDS) -> DataFrame:
+    """Per weather measure and band (as in :func:`weather_delay_by_band`): flights, cancellations and rate."""
+    parts = []
+    for measure, edges in bands.items():
+        lower, upper = _band_edges(F.col(measure), edges)
+        parts.append(F.when(F.col(measure).isNotNull(), F.struct(
+            F.lit(measure).alias("measure_by"), lower.alias("band_from"), upper.alias("band_to"))))
+    rows = flights.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("b"),
+                          "cancelled").select("b.*", "cancelled")
+    g = rows.groupBy("measure_by", "band_from", "band_to").agg(
+        M.total_flights().alias("flights"), M.cancelled_flights().alias("cancelled_flights"),
+        M.cancellation_rate().alias("cancellation_rate"))
+    return g.orderBy("measure_by", F.asc_nulls_first("band_from"))
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the raw feeds (registered as views under their feed
 # names) that state what the dashboard datasets above return; tests compare
@@ -737,3 +752,10 @@ SELECT carrier_name, distance_group, count(*) AS total_flights, {_DELAY_RATE_SQL
 FROM flights JOIN airlines USING (op_unique_carrier)
 GROUP BY carrier_name, distance_group ORDER BY carrier_name, distance_group NULLS FIRST
 """)
+
+CANCELLATION_BY_WEATHER_BAND_SQL = WEATHER_DELAY_BY_BAND_SQL[:WEATHER_DELAY_BY_BAND_SQL.rindex("SELECT measure_by")] + """
+SELECT measure_by, band_from, band_to, count(*) AS flights,
+       CAST(sum(coalesce(cancelled, 0)) AS BIGINT) AS cancelled_flights,
+       sum(coalesce(cancelled, 0)) * 1.0 / count(*) AS cancellation_rate
+FROM banded GROUP BY measure_by, band_from, band_to
+"""

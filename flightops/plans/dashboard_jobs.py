@@ -152,3 +152,7 @@ def weather_delay_by_band(spark: SparkSession, folder: str) -> DataFrame:
 def distance_group_delay(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from_feeds(spark, folder)
     return D.distance_group_delay(s.flights, s.airlines)
+
+
+def cancellation_by_weather_band(spark: SparkSession, folder: str) -> DataFrame:
+    return D.cancellation_by_weather_band(star_from_feeds(spark, folder).flights)

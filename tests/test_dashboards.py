@@ -34,6 +34,7 @@ CASES = [
     (J.route_delay_trend, D.ROUTE_DELAY_TREND_SQL, True),
     (J.weather_delay_by_band, D.WEATHER_DELAY_BY_BAND_SQL, False),
     (J.distance_group_delay, D.DISTANCE_GROUP_DELAY_SQL, False),
+    (J.cancellation_by_weather_band, D.CANCELLATION_BY_WEATHER_BAND_SQL, False),
 ]
 
 
