@@ -4,6 +4,9 @@ A word's probability is the sum over all ways to build it: from pieces of an exi
 and, for words seen in training, as a whole. A forward recursion in log space adds them up. Piece and
 word probabilities come from the training documents alone.
 
+Whole words have a probability per language. A text's language is not given to the model: its
+probability is the sum over all languages.
+
 Each distinct word is scored once for the whole corpus. A block of documents sends its distinct words
 with the documents that hold them, never the texts, and gets the words' scores back.
 """
@@ -117,7 +120,7 @@ def train_pieces(words: DataFrame, pieces: dict[str, float]) -> Lattice:
     return Lattice(scores, more=min(0.99, max(0.01, 1 - total_words / used)))
 
 
-def _block_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _block_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFrame]:
     """Per block of documents: each distinct word with the places of the documents that hold it, once per occurrence.
 
     A row without a word lists the block's document ids.
@@ -137,42 +140,60 @@ def _block_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             word = np.concatenate(tokens)
             order = np.argsort(word, kind="stable")
             doc, cuts = doc[order], np.cumsum(np.bincount(word)).tolist()
-            trained = np.add.reduceat(part["train"].to_numpy(dtype=np.int64)[doc], [0, *cuts[:-1]])
+            group = part["group"].to_numpy(dtype=np.int64)[doc]
+            trained = {f"t{g}": np.add.reduceat((group == g).astype(np.int64), [0, *cuts[:-1]]) for g in range(groups)}
             raw = doc.tobytes()
-            yield pd.DataFrame({"word": list(numbers), "block": block, "train": trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
+            yield pd.DataFrame({"word": list(numbers), "block": block, **trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
             ids = [None if pd.isna(i) else int(i) for i in part["doc_id"]]
-            yield pd.DataFrame({"word": [None], "block": block, "train": 0, "docs": [json.dumps(ids).encode()]})
+            yield pd.DataFrame({"word": [None], "block": block, **dict.fromkeys(trained, 0), "docs": [json.dumps(ids).encode()]})
 
 
-def score_texts(docs: DataFrame, vocabulary_path: str, train: Column) -> DataFrame:
+def score_texts(docs: DataFrame, vocabulary_path: str, train: Column, language: str = "lang", languages: int = 7) -> DataFrame:
     """``doc_id``, token counts, ``base_score`` and ``score`` of every whole text.
 
-    The model learns from the rows where ``train`` holds. Words are runs of characters other than ASCII
-    white space, with ASCII letters in lower case; each text ends with one more token. A null text has
+    The model learns from the rows where ``train`` holds; the most frequent ``languages`` in the column of
+    that name are told apart, all others and nulls count as one. Words are runs of characters other than
+    ASCII white space, with ASCII letters in lower case; each text ends with one more token. A null text has
     only that. Repeated rows give a row each. Other columns do not matter. Without training rows every word
     comes from the lattice.
     """
+    trained = docs.where(train)
+    named = trained.where(F.col(language).isNotNull()).groupBy(language).count().orderBy(F.desc("count"), language).limit(languages).collect()
+    groups = range(len(named) + 1)
+    group = F.lit(len(named))
+    for g, row in enumerate(named):
+        group = F.when(F.col(language) == row[language], g).otherwise(group)
+    counts = ", ".join(f"t{g} long" for g in groups)
     held = stored(
-        docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInPandas(_block_words, "word string, block long, train long, docs binary"),
+        docs.select("doc_id", "text", F.when(train, group).otherwise(-1).alias("group"))
+        .mapInPandas(lambda frames: _block_words(frames, len(groups)), f"word string, block long, {counts}, docs binary"),
         "block-words",
     )
-    words = stored(held.where("word IS NOT NULL").groupBy("word").agg(F.sum("train").alias("c")), "words")
+    each = [f"t{g}" for g in groups]
+    words = stored(
+        held.where("word IS NOT NULL").groupBy("word").agg(*(F.sum(t).alias(t) for t in each)).withColumn("c", sum(F.col(t) for t in each)), "words"
+    )
     total = words.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once")
+        F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once"),
+        F.array(*(F.coalesce(F.sum(t), F.lit(0)) for t in each)).alias("by_group"),
+        F.array(*(F.coalesce(F.sum(F.when(F.col("word") == END, F.col(t))), F.lit(0)) for t in each)).alias("texts"),
     ).first()
     lattice = train_pieces(words.where((F.col("c") > 0) & (F.col("word") != END)), vocabulary(vocabulary_path))
     # The share of words seen once tells how often a new word is to be expected.
     new = min(0.5, max(total.once, 1) / max(total.n, 2))
 
-    @F.pandas_udf("double")
-    def log10_probability(word: pd.Series, c: pd.Series) -> pd.Series:
-        seen = (1 - new) * c.to_numpy() / max(total.n, 1)
-        built = [-math.inf if w == END else lattice.score(w) / math.log(10) + math.log10(new) for w in word]
+    @F.pandas_udf(", ".join(f"p{g} float" for g in groups))
+    def log10_probability(word: pd.Series, *seen: pd.Series) -> pd.DataFrame:
+        built = np.array([-math.inf if w == END else lattice.score(w) + math.log(new) for w in word])
+        everywhere = sum(seen).to_numpy() / max(total.n, 1)
+        share = lambda g: 0.9 * seen[g].to_numpy() / max(total.by_group[g], 1) + 0.1 * everywhere
         with np.errstate(divide="ignore"):
-            return pd.Series(np.logaddexp(np.log(seen), np.array(built) * math.log(10)) / math.log(10)).clip(lower=-1e300)
+            ways = {g: np.logaddexp(np.log((1 - new) * share(g)), built) / math.log(10) for g in groups}
+        return pd.DataFrame({f"p{g}": p.clip(min=-1e30).astype(np.float32) for g, p in ways.items()})
 
     base = F.log10((F.col("c") + 0.1) / (total.n + 0.1 * (total.v + 1)))
-    scored = words.select("word", (F.col("c") > 0).alias("known"), base.alias("base"), log10_probability("word", "c").alias("p"))
+    scored = words.select("word", (F.col("c") > 0).alias("known"), base.alias("base"), log10_probability("word", *each).alias("p")).select("word", "known", "base", "p.*")
+    prior = [math.log((n + 0.1) / (sum(total.texts) + 0.1 * len(groups))) for n in total.texts]
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         listed = rows["word"].isna()
@@ -181,12 +202,13 @@ def score_texts(docs: DataFrame, vocabulary_path: str, train: Column) -> DataFra
         doc = np.frombuffer(b"".join(rows["docs"]), dtype="<u2")
         times = rows["docs"].str.len().to_numpy() // 2
         add = lambda values: np.bincount(doc, np.repeat(values.to_numpy(dtype=float), times), len(ids))
+        sums = np.array([prior[g] + add(rows[f"p{g}"]) * math.log(10) for g in groups])
         return pd.DataFrame({
             "doc_id": pd.array(ids, dtype="Int64"), "n_tokens": np.bincount(doc, minlength=len(ids)),
-            "n_known": add(rows["known"]).astype(np.int64), "train_tokens": total.n, "base_score": add(rows["base"]), "score": add(rows["p"]),
+            "n_known": add(rows["known"]).astype(np.int64), "train_tokens": total.n, "base_score": add(rows["base"]), "score": np.logaddexp.reduce(sums, axis=0) / math.log(10),
         })
 
-    return held.join(scored, "word", "left").drop("train").groupBy("block").applyInPandas(
+    return held.join(scored, "word", "left").drop(*each).groupBy("block").applyInPandas(
         add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
