@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from flightops.plans.workspace import shared_root
 
-# Words are runs of characters other than ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -34,6 +32,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def words_of(text: str | None) -> list[bytes]:
+    """The runs of characters other than ASCII white space, in UTF-8, with ASCII letters in lower case.
+
+    Both methods of bytes know ASCII only, and so leave other letters and other white space alone.
+    """
+    return (text or "").encode().lower().split()
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row, from the CRC-32 of its key written as text; a null key counts as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.common import ASCII_LOWER, WORD, fold, read_table, stored
+from flightops.llm.common import ASCII_LOWER, fold, read_table, stored, words_of
 from flightops.llm.tokens import tokenizer_path
 
 END = "\n"  # the token that ends a text; no word can equal it
 LONGEST = 16  # characters of a piece
-BLOCK = 2000  # documents
+BLOCK = 4000  # documents
 
 
 def vocabulary(path: str) -> dict[str, float]:
@@ -95,7 +94,7 @@ class Lattice:
 def train_pieces(words: DataFrame, pieces: dict[str, float]) -> Lattice:
     """One step of expectation maximisation from the vocabulary's own scores over the distinct ``words``.
 
-    Each word counts once, as pieces matter most for words never seen. The result has an entry for each
+    Each word counts once. The result has an entry for each
     piece of the vocabulary at most.
     """
     start = Lattice(pieces)
@@ -127,15 +126,14 @@ def _block_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.Dat
     """
     from pyspark import TaskContext
 
-    find, block = re.compile(WORD).findall, TaskContext.get().partitionId() << 32
+    block = TaskContext.get().partitionId() << 32
     for frame in frames:
         for first in range(0, len(frame), BLOCK):
             part, block = frame.iloc[first : first + BLOCK], block + 1
-            numbers: dict[str, int] = {END: 0}
+            numbers: dict[bytes, int] = {END.encode(): 0}
             tokens = []
             for text in part["text"]:
-                found = find((text or "").translate(ASCII_LOWER))
-                tokens.append(np.array([0, *[numbers.setdefault(w, len(numbers)) for w in found]], dtype=np.int32))
+                tokens.append(np.array([0, *[numbers.setdefault(w, len(numbers)) for w in words_of(text)]], dtype=np.int32))
             doc = np.repeat(np.arange(len(part), dtype="<u2"), [len(t) for t in tokens])
             word = np.concatenate(tokens)
             order = np.argsort(word, kind="stable")
@@ -143,7 +141,7 @@ def _block_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.Dat
             group = part["group"].to_numpy(dtype=np.int64)[doc]
             trained = {f"t{g}": np.add.reduceat((group == g).astype(np.int64), [0, *cuts[:-1]]) for g in range(groups)}
             raw = doc.tobytes()
-            yield pd.DataFrame({"word": list(numbers), "block": block, **trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
+            yield pd.DataFrame({"word": [w.decode() for w in numbers], "block": block, **trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
             ids = [None if pd.isna(i) else int(i) for i in part["doc_id"]]
             yield pd.DataFrame({"word": [None], "block": block, **dict.fromkeys(trained, 0), "docs": [json.dumps(ids).encode()]})
 
@@ -178,37 +176,37 @@ def score_texts(docs: DataFrame, vocabulary_path: str, train: Column, language:
         F.array(*(F.coalesce(F.sum(t), F.lit(0)) for t in each)).alias("by_group"),
         F.array(*(F.coalesce(F.sum(F.when(F.col("word") == END, F.col(t))), F.lit(0)) for t in each)).alias("texts"),
     ).first()
-    lattice = train_pieces(words.where((F.col("c") > 0) & (F.col("word") != END)), vocabulary(vocabulary_path))
-    # The share of words seen once tells how often a new word is to be expected.
+    # Words seen once are the best examples of words not seen yet.
+    lattice = train_pieces(words.where((F.col("c") == 1) & (F.col("word") != END)), vocabulary(vocabulary_path))
     new = min(0.5, max(total.once, 1) / max(total.n, 2))
-
-    @F.pandas_udf(", ".join(f"p{g} float" for g in groups))
-    def log10_probability(word: pd.Series, *seen: pd.Series) -> pd.DataFrame:
-        built = np.array([-math.inf if w == END else lattice.score(w) + math.log(new) for w in word])
-        everywhere = sum(seen).to_numpy() / max(total.n, 1)
-        share = lambda g: 0.9 * seen[g].to_numpy() / max(total.by_group[g], 1) + 0.1 * everywhere
-        with np.errstate(divide="ignore"):
-            ways = {g: np.logaddexp(np.log((1 - new) * share(g)), built) / math.log(10) for g in groups}
-        return pd.DataFrame({f"p{g}": p.clip(min=-1e30).astype(np.float32) for g, p in ways.items()})
-
-    base = F.log10((F.col("c") + 0.1) / (total.n + 0.1 * (total.v + 1)))
-    scored = words.select("word", (F.col("c") > 0).alias("known"), base.alias("base"), log10_probability("word", *each).alias("p")).select("word", "known", "base", "p.*")
     prior = [math.log((n + 0.1) / (sum(total.texts) + 0.1 * len(groups))) for n in total.texts]
 
+    @F.pandas_udf("float")
+    def build(word: pd.Series) -> pd.Series:
+        return pd.Series([-math.inf if w == END else lattice.score(w) for w in word], dtype="float32")
+
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        listed = rows["word"].isna()
+        listed = rows["built"].isna()
         ids = json.loads(rows.loc[listed, "docs"].iloc[0])
-        rows = rows[~listed].sort_values("word")
+        rows = rows[~listed]
         doc = np.frombuffer(b"".join(rows["docs"]), dtype="<u2")
         times = rows["docs"].str.len().to_numpy() // 2
-        add = lambda values: np.bincount(doc, np.repeat(values.to_numpy(dtype=float), times), len(ids))
-        sums = np.array([prior[g] + add(rows[f"p{g}"]) * math.log(10) for g in groups])
+        add = lambda values: np.bincount(doc, np.repeat(values, times), len(ids))
+        seen = rows[each].to_numpy(dtype=float)
+        c, built = seen.sum(axis=1), rows["built"].to_numpy(dtype=float) + math.log(new)
+        sums = []
+        for g in groups:
+            share = 0.9 * seen[:, g] / max(total.by_group[g], 1) + 0.1 * c / max(total.n, 1)
+            with np.errstate(divide="ignore"):
+                sums.append(prior[g] + add(np.logaddexp(np.log((1 - new) * share), built).clip(min=-1e30)))
         return pd.DataFrame({
-            "doc_id": pd.array(ids, dtype="Int64"), "n_tokens": np.bincount(doc, minlength=len(ids)),
-            "n_known": add(rows["known"]).astype(np.int64), "train_tokens": total.n, "base_score": add(rows["base"]), "score": np.logaddexp.reduce(sums, axis=0) / math.log(10),
+            "doc_id": pd.array(ids, dtype="Int64"), "n_tokens": np.bincount(doc, minlength=len(ids)), "n_known": add(c > 0).astype(np.int64),
+            "train_tokens": total.n, "base_score": add(np.log10((c + 0.1) / (total.n + 0.1 * (total.v + 1)))),
+            "score": np.logaddexp.reduce(sums, axis=0) / math.log(10),
         })
 
-    return held.join(scored, "word", "left").drop(*each).groupBy("block").applyInPandas(
+    scored = words.select("word", *each, build("word").alias("built"))
+    return held.drop(*each).join(scored, "word", "left").drop("word").groupBy("block").applyInPandas(
         add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

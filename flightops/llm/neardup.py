@@ -11,30 +11,29 @@ Documents with equal sets are one node throughout, so copies never meet each oth
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.common import ASCII_LOWER, WORD, read_table, stored
+from flightops.llm.common import read_table, stored, words_of
 
 HASHES = 128  # values in a signature
 TREES = 14
 DEPTH = 3  # values that all documents of a region share at least
 REGION = 512  # documents in a region before it is split deeper
-NEIGHBOURS = 24  # uncertain candidates per document and region
-PRIME = np.uint64((1 << 61) - 1)
+NEIGHBOURS = 4  # uncertain candidates per document and region
+MASK_BITS = 1 << 23
 
 
-def shingle_hashes(text: str | None, size: int, words: re.Pattern = re.compile(WORD)) -> np.ndarray:
+def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles of ``size`` words.
 
     ASCII letters count as lower case. A text with fewer words is one shingle; one without words has none.
     """
-    found = words.findall((text or "").translate(ASCII_LOWER))
+    found = words_of(text)
     if not found:
         return np.zeros(0, dtype=np.uint64)
     raw = pd.util.hash_array(np.array(found, dtype=object), categorize=False)
@@ -93,7 +92,7 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
             x = root[x]
         return x
 
-    sure, tried = 0.92 * values.shape[1], [0] * n
+    sure, tried = 0.93 * values.shape[1], [0] * n
     for i, j, a in zip(left[order].tolist(), right[order].tolist(), agree[order].tolist()):
         x, y = find(i), find(j)
         if x == y:
@@ -131,8 +130,10 @@ def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
 
     The trees are sorted by range, so a region of any size is spread over as many tasks as it needs.
     """
-    orders = [np.random.default_rng(100 + t).permutation(HASHES)[:12] for t in range(TREES)]
-    likely = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
+    orders = [np.random.default_rng(100 + t).permutation(HASHES)[:8] for t in range(TREES)]
+    # Four bits of each value are enough to compare neighbours; one in 16 agrees by chance.
+    agree = similarity + (1 - similarity) / 16
+    likely = agree - 4 * (agree * (1 - agree) / HASHES) ** 0.5
 
     @F.pandas_udf("array<binary>")
     def sort_keys(signatures: pd.Series) -> pd.Series:
@@ -143,7 +144,7 @@ def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
     @F.pandas_udf("binary")
     def short(signatures: pd.Series) -> pd.Series:
         values = np.frombuffer(b"".join(signatures), dtype=np.uint32).reshape(-1, HASHES)
-        return pd.Series([row.tobytes() for row in values.astype(np.uint8)])
+        return pd.Series([row.tobytes() for row in (values[:, ::2] & 15 | (values[:, 1::2] & 15) << 4).astype(np.uint8)])
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -155,7 +156,8 @@ def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
             raw = np.frombuffer(b"".join(rest["key"]), dtype=np.uint8).reshape(len(rest), -1)
             keys = np.column_stack([raw[:, 0].astype(np.uint32), raw[:, 1:].copy().view(">u4")])
             ids = rest["id"].to_numpy()
-            values = np.frombuffer(b"".join(rest["short"]), dtype=np.uint8).reshape(len(rest), -1)
+            packed = np.frombuffer(b"".join(rest["short"]), dtype=np.uint8).reshape(len(rest), -1)
+            values = np.hstack([packed & 15, packed >> 4])
             # The last region may go on in the next batch; a very long one is taken in parts that overlap.
             end = len(keys)
             if not last:
@@ -176,6 +178,28 @@ def _and_last(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def _maybe_in(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A test of ids that holds for all in ``wanted`` and few others, so that most other texts need not move.
+
+    It reads a bit mask of fixed size. The more ids there are, the more others pass; the join that
+    follows is exact in any case.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(MASK_BITS))
+    bit = place("id") + 1  # these functions count from one
+    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    mask = np.zeros(MASK_BITS // 8, dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        first = 4096 * (row.n - 1)
+        mask[first : first + 4096] = np.frombuffer(row.bits, dtype=np.uint8)
+
+    @F.pandas_udf("boolean")
+    def maybe(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(dtype=np.int64)
+        return pd.Series((mask[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda column: maybe(place(column))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The pairs whose full shingle sets have at least this Jaccard similarity."""
     percent = round(100 * similarity)
@@ -194,7 +218,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, k
         return pd.Series(out)
 
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col(key).alias("id"), text).join(wanted, "id").dropDuplicates(["id"])
+    texts = docs.select(F.col(key).cast("long").alias("id"), text).where(_maybe_in(wanted)("id")).join(wanted, "id").dropDuplicates(["id"])
     sets = stored(texts.select("id", full_set(text).alias("set")), "shingle-sets")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(linked("set_a", "set_b")).select("a", "b")
