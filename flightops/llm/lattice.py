@@ -141,7 +141,7 @@ def _block_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.Dat
             group = part["group"].to_numpy(dtype=np.int64)[doc]
             trained = {f"t{g}": np.add.reduceat((group == g).astype(np.int64), [0, *cuts[:-1]]) for g in range(groups)}
             raw = doc.tobytes()
-            yield pd.DataFrame({"word": [w.decode() for w in numbers], "block": block, **trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
+            yield pd.DataFrame({"word": pd.Series([w.decode() for w in numbers], dtype=object), "block": block, **trained, "docs": [raw[2 * a : 2 * b] for a, b in zip([0, *cuts], cuts)]})
             ids = [None if pd.isna(i) else int(i) for i in part["doc_id"]]
             yield pd.DataFrame({"word": [None], "block": block, **dict.fromkeys(trained, 0), "docs": [json.dumps(ids).encode()]})
 

@@ -31,13 +31,14 @@ def frequent_words(docs: DataFrame, limit: int, text: str = "text") -> list[str]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
+        listed = lambda: pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
         for frame in frames:
             for value in frame[text]:
                 counts.update((value or "").split(" ")[1:])
             if len(counts) > 500_000:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                yield listed()
                 counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        yield listed()
 
     words = docs.select(text).mapInPandas(count, "word string, n long").where(F.octet_length("word").between(1, LONGEST - 1) & ~F.col("word").rlike(r"^\s|<"))
     ranked = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(limit)
@@ -166,7 +167,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, words: int = 100_000, tex
                 decoded = pairs.decode(np.frombuffer(ids, dtype="<u4"))
                 row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
                 rows.append((*row, ids, decoded) if keep else row)
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     others = [c for c in docs.columns if c not in {f.split(":")[0] for f in fields.split(",")}]
     return docs.select(*others, encode(F.col(text)).alias("_encoded")).select(*others, "_encoded.*")

@@ -108,7 +108,7 @@ def _stem_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts[toxic].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
     for stem_counts, toxic in ((counts[1], 1), (counts[0], 0)):
         if stem_counts:
-            yield pd.DataFrame({"stem": list(stem_counts), "toxic": toxic, "n": list(stem_counts.values())})
+            yield pd.DataFrame({"stem": pd.Series(list(stem_counts), dtype=object), "toxic": toxic, "n": list(stem_counts.values())})
 
 
 def _contexts(frames: Iterator[pd.DataFrame], stems: frozenset[str]) -> Iterator[pd.DataFrame]:
@@ -119,7 +119,7 @@ def _contexts(frames: Iterator[pd.DataFrame], stems: frozenset[str]) -> Iterator
             words = [EDGE.sub("", w) for w in (text or "").lower().split()]
             for before, word in zip(["", *words], words):
                 seen.update((word[:n], before) for n in range(SHORTEST, min(len(word), LONGEST) + 1) if word[:n] in stems)
-    yield pd.DataFrame(list(seen), columns=["stem", "before"])
+    yield pd.DataFrame(list(seen), columns=["stem", "before"], dtype=object)
 
 
 def learn_stems(labelled: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
