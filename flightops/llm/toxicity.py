@@ -49,7 +49,7 @@ PATTERNS = ("insult", "aimed insult", "denied insult", "reported insult", "threa
 MATCH = re.compile(r"[^|]*[IH][^|]*")
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 SHORTEST, LONGEST = 3, 12
-MEMO = 400_000
+MEMO = 100_000
 
 
 @dataclass(frozen=True)
@@ -102,13 +102,20 @@ def pattern_counts(text: str | None, roles: Roles) -> list[float]:
 def _stem_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents of each label that hold a word with each prefix."""
     counts = (Counter(), Counter())
+
+    def counted() -> Iterator[pd.DataFrame]:
+        for toxic, found in enumerate(counts):
+            if found:
+                yield pd.DataFrame({"stem": pd.Series(list(found), dtype=object), "toxic": toxic, "n": list(found.values())})
+            found.clear()
+
     for frame in frames:
         for text, toxic in zip(frame["text"], frame["toxic"]):
             words = {EDGE.sub("", w) for w in (text or "").lower().split()}
             counts[toxic].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
-    for stem_counts, toxic in ((counts[1], 1), (counts[0], 0)):
-        if stem_counts:
-            yield pd.DataFrame({"stem": pd.Series(list(stem_counts), dtype=object), "toxic": toxic, "n": list(stem_counts.values())})
+            if len(counts[toxic]) > 200_000:
+                yield from counted()
+    yield from counted()
 
 
 def _contexts(frames: Iterator[pd.DataFrame], stems: frozenset[str]) -> Iterator[pd.DataFrame]:
