@@ -48,11 +48,9 @@ def prefixed_key(prefix: str, c: str | Column) -> Column:
 def round_half_up(c: str | Column, places: int) -> Column:
     """Round a double half away from zero at ``places`` decimals.
 
-    Written as floor(x * 10^p + 0.5) / 10^p so that results do not depend on
-    the engine's decimal conversion of binary doubles.
+    Halves are judged by the number as written in decimal, so 1.005 gives 1.01.
     """
-    scale = float(10 ** places)
-    return F.floor(col_(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.round(col_(c), places)
 
 
 def percent(num: str | Column, den: str | Column) -> Column:

@@ -71,10 +71,9 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
 def _quantile_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
-    if not probs:
-        # Bucketizer needs three split points; any single cut gives one range per side.
-        return [float("-inf"), 0.0, float("inf")]
-    cuts = sorted(set(q for q in df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if q is not None))
+    found = df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if probs else []
+    # Bucketizer needs three split points; without rows, any single cut gives one range per side.
+    cuts = sorted(set(q for q in found if q is not None)) or [0.0]
     return [float("-inf")] + cuts + [float("inf")]
 
 

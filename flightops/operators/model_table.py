@@ -240,6 +240,16 @@ def exact_rank(df: DataFrame, u: str, partition: list[str] | None = None, bucket
     return joined.withColumn("_rank", F.col("_rn") + F.col("_off")).drop("_rb", "_rn", "_off")
 
 
+def seeded_draw(df: DataFrame, seed: int) -> Column:
+    """A number in [0, 1) per row that depends on the row and the seed alone, not on how the input is split.
+
+    Identical rows draw by their number among themselves.
+    """
+    row = F.xxhash64(*df.columns)
+    copy = F.row_number().over(Window.partitionBy(row).orderBy(row))
+    return F.shiftrightunsigned(F.xxhash64(row, copy, F.lit(seed)), 11) / F.lit(float(1 << 53))
+
+
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement, reproducible for a seed.
 
@@ -249,7 +259,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     shuffle is about n rows, not the table.
     """
     columns = df.columns
-    drawn = df.withColumn("_u", F.rand(seed))
+    drawn = df.withColumn("_u", seeded_draw(df, seed))
     total = df.count()
     if total == 0 or n <= 0:
         return df.limit(0)
@@ -272,7 +282,7 @@ def stratified_split(df: DataFrame, fraction: float = 0.2, seed: int = 42, label
     ``floor(fraction * c + 0.5)`` of a class of c rows form the validation side.
     """
     columns = df.columns
-    drawn = labelled(df).withColumn("_u", F.rand(seed))
+    drawn = labelled(df).withColumn("_u", seeded_draw(df, seed))
     ranked = exact_rank(drawn, "_u", [label])
     quota = F.floor(F.col("_group_rows") * F.lit(fraction) + F.lit(0.5))
     return ranked.select(*columns, F.when(F.col("_rank") <= quota, F.lit("validation"))
