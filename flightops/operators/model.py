@@ -1,7 +1,7 @@
 """Departure-delay classifier: training, persistence, scoring and importances.
 
-The model is an MLlib pipeline (mean imputer, vector assembler, gradient-
-boosted trees) behind the category encoder of
+The model is an MLlib pipeline (mean imputer, one-hot categories, vector
+assembler, gradient-boosted trees) behind the category encoder of
 :mod:`flightops.operators.model_table`. A saved model is one folder holding
 the fitted pipeline, the category vocabulary it was trained with and a
 training record, so a reloaded model encodes and scores exactly as trained.
@@ -14,7 +14,7 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,13 @@ from flightops.sources.feeds import read_artifact, write_artifact
 
 VOCAB_SCHEMA = "feature string, position int, category string, capped boolean, kept boolean"
 
-# Boosting settings of the delay model.
-GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, minInstancesPerNode=20, maxBins=256, seed=42)
+# Boosting settings of the delay model. Leaves of a tenth of the weight or more and a least gain per split
+# keep 150 deep rounds from learning single airports by heart.
+GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, minInstancesPerNode=20, minWeightFractionPerNode=0.1,
+                  minInfoGain=0.01, featureSubsetStrategy="onethird", maxBins=256, seed=42)
+
+# Training rows per task. Each round runs several short jobs, so small tables train fastest in few tasks.
+ROWS_PER_TASK = 20_000
 
 
 class DelayModel:
@@ -38,36 +43,24 @@ class DelayModel:
         self.record = record or {}
         self.maps = mt.vocabulary_maps(vocab)
 
-    @property
-    def categorical_splits(self) -> bool:
-        return bool(self.record.get("categorical_splits", False))
-
-    def features(self, df: DataFrame, label: bool = True) -> DataFrame:
+    def features(self, df: DataFrame) -> DataFrame:
         """Model inputs, all original columns kept.
 
-        Categoricals become their vocabulary codes. With categorical splits on,
-        the codes carry nominal metadata so that trees split on category
-        subsets; otherwise trees split on the code order (the vocabulary's
-        sorted order), which generalizes better on small training sets.
+        Categoricals become their vocabulary codes, marked as nominal; a value
+        absent from the vocabulary gets a category of its own.
         """
         encoded = []
         for c in mt.CATEGORICAL:
             size = len(self.maps[c]["positions"])
             code = mt.category_code(c, self.maps[c])
-            # An input absent from the vocabulary (-1) becomes its own extra category.
-            code = F.when(code < 0, F.lit(float(size))).otherwise(code)
-            if self.categorical_splits:
-                meta = {"ml_attr": {"type": "nominal", "name": f"_f_{c}",
-                                    "vals": [str(i) for i in range(size + 1)]}}
-                encoded.append(code.alias(f"_f_{c}", metadata=meta))
-            else:
-                encoded.append(code.alias(f"_f_{c}"))
+            meta = {"ml_attr": {"type": "nominal", "name": f"_f_{c}", "vals": [str(i) for i in range(size + 1)]}}
+            encoded.append(F.when(code < 0, F.lit(float(size))).otherwise(code).alias(f"_f_{c}", metadata=meta))
         nums = [mt.nan_to_null(F.col(c).cast("string").try_cast("double")).alias(f"_f_{c}") for c in mt.NUMERIC]
         return df.select("*", *encoded, *nums)
 
     def score(self, df: DataFrame) -> DataFrame:
         """``df`` plus ``delay_probability`` and ``predicted_delayed`` (probability above 0.5)."""
-        out = self.pipeline.transform(self.features(df, label=False))
+        out = self.pipeline.transform(self.features(df))
         prob = vector_to_array(F.col("_probability"))[1]
         return out.select(*df.columns, prob.alias("delay_probability")).withColumn(
             "predicted_delayed", (F.col("delay_probability") > 0.5).cast("int"))
@@ -86,41 +79,38 @@ class DelayModel:
         return cls(pipeline, vocab, json.loads(rec["record"]) if rec else {})
 
 
-def _pipeline(params: dict) -> Pipeline:
-    nums = [f"_f_{c}" for c in mt.NUMERIC]
-    imputed = [f"_i_{c}" for c in mt.NUMERIC]
-    imputer = Imputer(strategy="mean", inputCols=nums, outputCols=imputed)
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in mt.CATEGORICAL] + imputed,
-                                outputCol="_features", handleInvalid="keep")
+def _pipeline(numeric: list[str], params: dict) -> Pipeline:
+    codes = [f"_f_{c}" for c in mt.CATEGORICAL]
+    flags = [f"_c_{c}" for c in mt.CATEGORICAL]
+    imputed = [f"_i_{c}" for c in numeric]
+    imputer = Imputer(strategy="mean", inputCols=[f"_f_{c}" for c in numeric], outputCols=imputed)
+    one_hot = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False)
+    assembler = VectorAssembler(inputCols=flags + imputed, outputCol="_features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                         predictionCol="_prediction", **params)
     gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    return Pipeline(stages=[imputer, assembler, gbt])
+    return Pipeline(stages=[imputer, one_hot, assembler, gbt])
 
 
-def train(train_rows: DataFrame, params: dict | None = None, categorical_splits: bool = False,
-          early_stopping_fraction: float = 0.1, seed: int = 42) -> DelayModel:
-    """Fit vocabulary, imputer and boosted trees on labelled training rows, with balanced class weights.
+def train(train_rows: DataFrame, params: dict | None = None) -> DelayModel:
+    """Fit vocabulary, imputer and boosted trees on all labelled training rows, with balanced class weights.
 
-    ``early_stopping_fraction`` of the training rows (chosen by a seeded hash
-    of the row) are held out to stop boosting once their loss stops
-    improving; 0 trains all rounds.
+    Numeric inputs without a single value are left out of the fit.
     """
     rows = mt.labelled(train_rows)
     vocab = mt.category_vocabulary(rows)
     weights = mt.balanced_weights(rows).select(F.col("label").alias(mt.LABEL), F.col("weight").alias("_weight"))
-    record = {"categorical_splits": categorical_splits}
-    shell = DelayModel(PipelineModel(stages=[]), vocab, record)
-    prepared = shell.features(rows.join(F.broadcast(weights), mt.LABEL)).withColumn(
-        "_label", F.col(mt.LABEL).cast("double"))
-    settings = dict(GBT_PARAMS, **(params or {}))
-    if early_stopping_fraction > 0:
-        buckets = 1_000_000
-        draw = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(buckets))
-        prepared = prepared.withColumn("_stop_rows", draw < F.lit(int(early_stopping_fraction * buckets)))
-        settings["validationIndicatorCol"] = "_stop_rows"
-    pipeline = _pipeline(settings).fit(prepared)
-    return DelayModel(pipeline, vocab, record)
+    shell = DelayModel(PipelineModel(stages=[]), vocab)
+    prepared = shell.features(rows.join(F.broadcast(weights), mt.LABEL)).select(
+        *[f"_f_{c}" for c in mt.FEATURES], "_weight", F.col(mt.LABEL).cast("double").alias("_label"))
+    filled = prepared.agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"_f_{c}").alias(c) for c in mt.NUMERIC]).first()
+    numeric = [c for c in mt.NUMERIC if filled[c]]
+    few = prepared.coalesce(-(-filled["rows"] // ROWS_PER_TASK) or 1).persist()
+    try:
+        pipeline = _pipeline(numeric, dict(GBT_PARAMS, **(params or {}))).fit(few)
+    finally:
+        few.unpersist()
+    return DelayModel(pipeline, vocab, {"left_out": [c for c in mt.NUMERIC if not filled[c]]})
 
 
 def as_scored(scored_model_rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from flightops.operators import metrics
 from flightops.operators import model as mdl
 from flightops.operators import model_table as mt
 from flightops.plans.workspace import job_root
-from flightops.sources.feeds import read_artifact, read_feed, write_artifact
+from flightops.sources.feeds import is_complete, read_artifact, read_feed, write_artifact
 
 RATES_SCHEMA = "dimension string, key string, labelled_rows bigint, rate double"
 
@@ -102,12 +102,7 @@ def historical_rates(spark: SparkSession, folder: str) -> DataFrame:
 def saved_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The saved historical rates, computed and saved first when absent."""
     path = f"{job_root(spark, folder)}/historical_rates"
-    try:
-        rates = read_artifact(spark, path, RATES_SCHEMA)
-        rates.limit(1).count()
-        return rates
-    except Exception:
-        return historical_rates(spark, folder)
+    return read_artifact(spark, path, RATES_SCHEMA) if is_complete(spark, path) else historical_rates(spark, folder)
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +138,7 @@ def model_path(spark: SparkSession, folder: str) -> str:
 def train_delay_model(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
     """Train on all labelled training rows (stratified 80/20), save the model, return the record."""
     model, record = mdl.train_and_validate(_train(spark, folder), 0.2, 42, params)
-    path = model_path(spark, folder)
-    model.save(path)
-    write_artifact(model.vocab, f"{job_root(spark, folder)}/category_vocabulary")
+    model.save(model_path(spark, folder))
     return spark.createDataFrame(
         [(record["train_samples"], record["val_samples"], record["val_roc_auc"], record["trained_at"])],
         "train_samples bigint, val_samples bigint, val_roc_auc double, trained_at string")
@@ -154,11 +147,9 @@ def train_delay_model(spark: SparkSession, folder: str, params: dict | None = No
 def saved_model(spark: SparkSession, folder: str) -> mdl.DelayModel:
     """The model saved for these feeds, trained and saved first when there is none."""
     path = model_path(spark, folder)
-    try:
-        return mdl.DelayModel.load(spark, path)
-    except Exception:
+    if not is_complete(spark, f"{path}/record"):  # the part that is saved last
         train_delay_model(spark, folder)
-        return mdl.DelayModel.load(spark, path)
+    return mdl.DelayModel.load(spark, path)
 
 
 def score_model_rows(spark: SparkSession, folder: str) -> DataFrame:

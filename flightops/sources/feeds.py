@@ -82,6 +82,12 @@ def read_artifact(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.read.schema(schema).json(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether an artifact has been written to ``path`` to its end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties=None, partition_column=None,
               lower_bound=None, upper_bound=None, num_partitions=None) -> DataFrame:
     """Read a database table; with a partition column, in parallel ranges."""

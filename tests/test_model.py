@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightops.operators import metrics
 from flightops.operators import model as mdl
@@ -30,9 +31,32 @@ def test_saved_model_scores_exactly_as_trained(spark, model, test_rows, scratch)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_held_out_rows_rank_better_than_chance(model, test_rows):
+def test_held_out_rows_rank_well(model, test_rows):
     auc = metrics.roc_auc(mdl.as_scored(model.score(test_rows))).first().roc_auc
-    assert auc > 0.55
+    assert auc >= 0.62
+    assert model.record["val_roc_auc"] >= 0.62
+
+
+def test_all_rounds_are_trained_and_split_on_single_categories(model):
+    boosted = model.pipeline.stages[-1]
+    assert len(boosted.trees) == 150
+    categories = sum(model.pipeline.stages[1].categorySizes)
+    assert any(i < categories for i in boosted.featureImportances.indices)
+
+
+def test_a_model_trains_on_rows_with_empty_columns(spark, small_dir):
+    rows = spark.read.parquet(os.path.join(small_dir, "model_train.parquet"))
+    empty = rows.withColumn("FLT_ATTENDANTS_PER_PASS", F.lit(None).cast("double"))
+    fitted = mdl.train(empty, {"maxIter": 2})
+    assert fitted.record["left_out"] == ["FLT_ATTENDANTS_PER_PASS"]
+    assert fitted.score(rows).where("delay_probability IS NULL").count() == 0
+
+
+def test_a_damaged_model_is_an_error_not_a_reason_to_train(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model_jobs, "is_complete", lambda spark, path: True)
+    monkeypatch.setattr(model_jobs, "model_path", lambda spark, folder: "/no/such/model")
+    with pytest.raises(Exception):
+        model_jobs.saved_model(spark, small_dir)
 
 
 def test_training_record(spark, mid_dir, model):
