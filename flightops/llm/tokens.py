@@ -14,7 +14,7 @@ import numpy as np
 import regex
 
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MEMO = 100_000
+MEMO = 200_000
 NO_MERGE = 1 << 30
 
 
