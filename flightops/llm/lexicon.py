@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm.common import read_table
-from flightops.llm.tokens import BytePairs, TextEncoder, tokenizer_path
+from flightops.llm.tokens import OUTPUT_BYTES, BytePairs, TextEncoder, blocks, tokenizer_path
 
 LONGEST = 40  # bytes of a word in the lexicon
 
@@ -162,12 +162,13 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, words: int = 100_000, tex
         encoder = LexiconEncoder(pairs, Lexicon(SparkFiles.get(name)))
         columns = [f.split(":")[0] for f in fields.split(",")]
         for texts in batches:
-            rows = []
-            for ids in encoder.encode(texts):
-                decoded = pairs.decode(np.frombuffer(ids, dtype="<u4"))
-                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append((*row, ids, decoded) if keep else row)
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
+            for block in blocks(encoder.encode(texts), len, OUTPUT_BYTES):
+                yield pd.DataFrame([described(ids, pairs) for ids in block], columns=columns, dtype=object)
+
+    def described(ids: bytes, pairs: BytePairs) -> tuple:
+        decoded = pairs.decode(np.frombuffer(ids, dtype="<u4"))
+        row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+        return (*row, ids, decoded) if keep else row
 
     others = [c for c in docs.columns if c not in {f.split(":")[0] for f in fields.split(",")}]
     return docs.select(*others, encode(F.col(text)).alias("_encoded")).select(*others, "_encoded.*")

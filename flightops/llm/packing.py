@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightops.llm.common import read_table, stored
-from flightops.llm.tokens import BytePairs, RankEncoder, tokenizer_path
+from flightops.llm.tokens import OUTPUT_BYTES, BytePairs, RankEncoder, blocks, tokenizer_path
 
 # A filling as pairs of a length and how many pieces of it; a step of a plan repeats one filling.
 Filling = tuple[tuple[int, int], ...]
@@ -125,15 +125,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: in
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, last = RankEncoder(BytePairs(tokenizer)), np.array([end], dtype="<u4").tobytes()
         for texts in batches:
-            rows = []
-            for ids in encoder.encode(texts):
-                ids += last
-                size = len(ids) // 4
-                edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
-                rows.append([
-                    {"piece": n, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for n, (a, b) in enumerate(zip(edges, edges[1:]))
-                ])
-            yield pd.Series(rows)
+            for block in blocks((ids + last for ids in encoder.encode(texts)), len, OUTPUT_BYTES):
+                yield pd.Series([pieces_of(ids) for ids in block])
+
+    def pieces_of(ids: bytes) -> list[dict]:
+        size = len(ids) // 4
+        edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
+        return [{"piece": n, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for n, (a, b) in enumerate(zip(edges, edges[1:]))]
 
     names = {"piece", "start", "length", "ids"}
     others = [c for c in docs.columns if c not in names]

@@ -8,15 +8,45 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import regex
 
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MEMO = 200_000
+BEFORE_WORDS = regex.compile(r"(?= [^\s\x1c-\x1f])")
+AFTER_WORDS = regex.compile(r"(?<=[^\s\x1c-\x1f])[ \n]")
+MEMO = 200_000  # pieces that a task remembers,
+LONGEST = 100  # each of at most so many characters
+BLOCK = 1 << 18  # characters that are split at once
+OUTPUT_BYTES = 1 << 22  # ids that a task hands back at once
 NO_MERGE = 1 << 30
 
+Row = TypeVar("Row")
+
+
+def blocks(rows: Iterable[Row], size: Callable[[Row], int], limit: int) -> Iterator[list[Row]]:
+    """``rows`` in lists that end once their sizes reach ``limit``."""
+    block, total = [], 0
+    for row in rows:
+        block.append(row)
+        total += size(row)
+        if total >= limit:
+            yield block
+            block, total = [], 0
+    if block:
+        yield block
+
+
+def slices(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts of about ``BLOCK`` characters that no token reaches across, and whether each is the last."""
+    start = 0
+    while len(text) - start > BLOCK and (cut := AFTER_WORDS.search(text, start + BLOCK)):
+        yield text[start : cut.start()], False
+        start = cut.start()
+    yield text[start:], True
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -139,7 +169,8 @@ class TextEncoder:
             counts.append(len(words) - before)
         if not words:
             return [b""] * len(texts)
-        flat, sizes = self.pairs.merge(words)
+        merged = [self.pairs.merge(group) for group in blocks(words, len, BLOCK)]
+        flat, sizes = (np.concatenate(part) for part in zip(*merged))
         ends = np.append(0, np.cumsum(sizes))
         for word, n in special.items():
             flat[ends[word]] = n
@@ -147,24 +178,38 @@ class TextEncoder:
         raw = flat.tobytes()
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each whole text; a null text has none."""
-        out: list[bytes] = []
-        memo, texts = self.memo, list(texts)
-        for first in range(0, len(texts), 500):
-            if len(memo) > MEMO:
-                memo.clear()
-            cut = []
-            for text in texts[first : first + 500]:
-                head, *rest = text.split(" ") if text else [""]
-                cut.append([head, *[" " + w for w in rest]])
-            new = set().union(*cut).difference(memo)
-            if new:
-                self._learn(new)
-            for n, pieces in enumerate(cut):
-                ids = [memo[p] for p in pieces]
-                out.append(self.merge_all([texts[first + n]])[0] if None in ids else b"".join(ids))
-        return out
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        memo = self.memo
+        if len(memo) > MEMO:
+            memo.clear()
+        cut = []
+        for text in texts:
+            head, *rest = text.split(" ")
+            cut.append([head, *[" " + w for w in rest]])
+        new = set().union(*cut).difference(memo)
+        self._learn(new)
+        for text, pieces in zip(texts, cut):
+            ids = [memo[p] for p in pieces]
+            if None in ids:  # several spaces in a row stay with the word before them
+                head, *rest = BEFORE_WORDS.split(text)
+                more = set(rest).difference(memo)
+                self._learn(more)
+                new |= more
+                ids = [*self.merge_all([head]), *[memo[p] for p in rest]]
+            yield b"".join(ids)
+        for piece in new:
+            if len(piece) > LONGEST:
+                del memo[piece]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text in turn; a null text has none."""
+        ids = []
+        for block in blocks((part for text in texts for part in slices(text or "")), lambda part: len(part[0]), BLOCK):
+            for found, (_, last) in zip(self._encode_block([text for text, _ in block]), block, strict=True):
+                ids.append(found)
+                if last:
+                    yield b"".join(ids)
+                    ids = []
 
 
 class RankEncoder(TextEncoder):

@@ -42,7 +42,17 @@ def test_encoders_agree_on_mixed_white_space():
     exact, pairs, draw = Tokenizer.from_file(tokenizer_path()), BytePairs(tokenizer_path()), random.Random(3)
     texts = ["".join(draw.choices([" ", "  ", "\n", " \n", "\t", "a", "aaaa", "the", "'s", "É", "<|endoftext|>", "12", "!!", "　"], k=9)) for _ in range(3000)]
     want = [np.array(e.ids, dtype="<u4").tobytes() for e in exact.encode_batch(texts, add_special_tokens=False)]
-    assert TextEncoder(pairs).encode(texts) == want == RankEncoder(pairs).encode(texts)
+    assert [*TextEncoder(pairs).encode(texts)] == want == [*RankEncoder(pairs).encode(texts)]
+
+
+def test_long_texts_are_cut_where_no_token_reaches(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("flightops.llm.tokens.BLOCK", 7)
+    exact, pairs, draw = Tokenizer.from_file(tokenizer_path()), BytePairs(tokenizer_path()), random.Random(5)
+    texts = [None, "", *("".join(draw.choices([" ", "  ", "\n", "\t", "\x1c", "aaaa", "the", "'s", "漢字", "<|endoftext|>", "12", "!!"], k=60)) for _ in range(500)), "x" * 300]
+    want = [np.array(exact.encode(t or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert [*TextEncoder(pairs).encode(texts)] == want == [*RankEncoder(pairs).encode(texts)]
 
 
 def test_lexicon_finds_its_words_and_no_others(tmp_path):
