@@ -20,14 +20,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.common import read_table
+from flightops.llm.common import read_table, stored
 from flightops.llm.tokens import OUTPUT_BYTES, BytePairs, TextEncoder, blocks, tokenizer_path
 
 LONGEST = 40  # bytes of a word in the lexicon
 
 
 def frequent_words(docs: DataFrame, limit: int, text: str = "text") -> list[str]:
-    """The ``limit`` most frequent words of the whole corpus, each with the space before it."""
+    """The most frequent words of the whole corpus, each with the space before it.
+
+    Words of about equal counts come together or not at all, as long as there are no more than ``limit``.
+    So the driver gets a short table of counts and then these words only, however many tasks there are.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
@@ -41,8 +45,14 @@ def frequent_words(docs: DataFrame, limit: int, text: str = "text") -> list[str]
         yield listed()
 
     words = docs.select(text).mapInPandas(count, "word string, n long").where(F.octet_length("word").between(1, LONGEST - 1) & ~F.col("word").rlike(r"^\s|<"))
-    ranked = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(limit)
-    return [" " + row.word for row in ranked.collect()]
+    counted = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "words").withColumn("level", F.floor(8 * F.log2("n")))
+    least, total = None, 0
+    for row in sorted(counted.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += row.words
+        if total > limit:
+            break
+        least = row.level
+    return [] if least is None else [" " + row.word for row in counted.where(F.col("level") >= least).select("word").collect()]
 
 
 def compile_words(words: dict[bytes, bytes]) -> bytes:

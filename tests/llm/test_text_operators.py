@@ -55,6 +55,12 @@ def test_long_texts_are_cut_where_no_token_reaches(monkeypatch):
     assert [*TextEncoder(pairs).encode(texts)] == want == [*RankEncoder(pairs).encode(texts)]
 
 
+def test_frequent_words_stay_within_the_limit(spark):
+    rows = spark.createDataFrame([("x" + " often" * 50 + " some" * 9,), (" once <b> <b> some  rare rare",), (None,)], "text string")
+    found = {limit: set(lexicon.frequent_words(rows, limit)) for limit in (0, 1, 2, 3)}
+    assert found == {0: set(), 1: {" often"}, 2: {" often", " some"}, 3: {" often", " some", " rare"}}
+
+
 def test_lexicon_finds_its_words_and_no_others(tmp_path):
     words = {w.encode(): bytes([i, 0, 0, 0]) for i, w in enumerate(["a", "ab", "abc", "bc", "xbc"])}
     path = tmp_path / "words.bin"
