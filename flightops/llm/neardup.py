@@ -6,6 +6,9 @@ neighbours with a long common prefix. A run of neighbours that share the first f
 a region with too many documents is split by its next values, as deep as it takes. Within a region the
 signatures pick the pairs worth a look. Full shingle sets confirm every link before it counts.
 
+Where documents are too crowded for that, as in large families of pages from one template, an exact join
+on their rarest shingles finds the links that are left.
+
 Documents with equal sets are one node throughout, so copies never meet each other.
 """
 
@@ -75,7 +78,8 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
     """Pairs of a region that may be linked, few enough to keep their number near that of its documents.
 
     Pairs that agree so well that they are linked almost surely only need to span their group. Of the
-    others, each document keeps its best candidates outside its group.
+    others, each document keeps its best candidates outside its group. A document with more of them is
+    crowded and also comes paired with itself.
     """
     n = len(ids)
     same = np.zeros((n, n), dtype=np.uint8)
@@ -92,7 +96,7 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
             x = root[x]
         return x
 
-    sure, tried = 0.93 * values.shape[1], [0] * n
+    sure, tried, crowded = 0.93 * values.shape[1], [0] * n, set()
     for i, j, a in zip(left[order].tolist(), right[order].tolist(), agree[order].tolist()):
         x, y = find(i), find(j)
         if x == y:
@@ -100,11 +104,13 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
         if a >= sure:
             root[x] = y
         elif min(tried[i], tried[j]) >= NEIGHBOURS:
+            crowded |= {i, j}
             continue
         else:
             tried[i] += 1
             tried[j] += 1
         yield ids[i], ids[j]
+    yield from ((ids[i], ids[i]) for i in crowded)
 
 
 def _regions(keys: np.ndarray, depth: int = DEPTH) -> Iterator[slice]:
@@ -128,6 +134,7 @@ def _regions(keys: np.ndarray, depth: int = DEPTH) -> Iterator[slice]:
 def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs ``a < b`` of nodes that some tree of the forest puts close together.
 
+    A node that may have more partners than these is also paired with itself: ``a = b``.
     The trees are sorted by range, so a region of any size is spread over as many tasks as it needs.
     """
     orders = [np.random.default_rng(100 + t).permutation(HASHES)[:8] for t in range(TREES)]
@@ -200,6 +207,50 @@ def _maybe_in(wanted: DataFrame) -> Callable[[Column], Column]:
     return lambda column: maybe(place(column))
 
 
+def _texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
+    """The columns of ``wanted``, which holds distinct ids, and the text of each id."""
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return texts.where(_maybe_in(wanted)("id")).join(wanted, "id").dropDuplicates(["id"])
+
+
+def rare_pairs(docs: DataFrame, crowded: DataFrame, size: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Distinct pairs ``a < b`` with every pair of this similarity between different components of ``crowded``.
+
+    ``crowded`` has the columns ``id`` and ``component``. All sets are put in one order: shingles of a
+    single component, then the others from rare to frequent. What follows a pair's first common shingle
+    bounds what the two sets share, so similar sets meet in a shingle near the start of both. Pages of one
+    template don't meet there, as their own shingles come first.
+    """
+    percent = round(100 * similarity)
+
+    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 256):
+                part = frame.iloc[start : start + 256]
+                sets = [shingle_hashes(t, size) for t in part["text"]]
+                n = np.array([len(x) for x in sets], dtype=np.int64)
+                yield pd.DataFrame({
+                    "id": np.repeat(part["id"].to_numpy(), n), "component": np.repeat(part["component"].to_numpy(), n),
+                    "n": np.repeat(n, n), "shingle": np.concatenate(sets).view(np.int64),
+                })
+
+    texts = _texts(docs, crowded, key, text).select("id", "component", "text")
+    rows = stored(texts.mapInPandas(spread, "id long, component long, n long, shingle long"), "shingles")
+    between = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    ordered = rows.join(between.select("shingle", "found"), "shingle").groupBy("id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("order")
+    )
+    # ``rest`` counts the shingles from this one on.
+    places = ordered.select("id", "component", "n", F.size("order").alias("size"), F.posexplode("order").alias("i", "x")).select(
+        "id", "component", "n", (F.col("size") - F.col("i")).cast("long").alias("rest"), "x.shingle"
+    )
+    places = stored(places.where(F.col("rest") * 100 >= F.col("n") * percent), "rare-shingles")
+    short = places.where(F.col("rest") * (100 + percent) >= F.col("n") * (2 * percent)).alias("s")
+    meet = f"""s.shingle = l.shingle AND s.component <> l.component AND (s.n < l.n OR s.n = l.n AND s.id < l.id)
+        AND least(s.rest, l.rest) * {100 + percent} >= (s.n + l.n) * {percent}"""
+    return short.join(places.alias("l"), F.expr(meet)).select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The pairs whose full shingle sets have at least this Jaccard similarity."""
     percent = round(100 * similarity)
@@ -218,8 +269,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, k
         return pd.Series(out)
 
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col(key).cast("long").alias("id"), text).where(_maybe_in(wanted)("id")).join(wanted, "id").dropDuplicates(["id"])
-    sets = stored(texts.select("id", full_set(text).alias("set")), "shingle-sets")
+    sets = stored(_texts(docs, wanted, key, text).select("id", full_set("text").alias("set")), "shingle-sets")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(linked("set_a", "set_b")).select("a", "b")
     )
@@ -263,7 +313,13 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
         described.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "nodes"
     )
     pairs = stored(candidates(nodes, similarity), "candidates")
-    groups = components(confirmed(pairs, docs, size, similarity, key, text))
+    links = stored(confirmed(pairs.where("a < b"), docs, size, similarity, key, text), "confirmed")
+    groups = components(links)
+    crowded = pairs.where("a = b").select(F.col("a").alias("id"))
+    if not crowded.isEmpty():
+        crowded = stored(crowded.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "crowded")
+        more = stored(rare_pairs(docs, crowded, size, similarity, key, text), "rare-pairs")
+        groups = components(links.union(confirmed(more, docs, size, similarity, key, text)))
     grouped = nodes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.drop("signature").join(grouped, "digest", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),

@@ -215,3 +215,25 @@ def test_near_duplicates_against_brute_force(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in neardup.group_near_duplicates(rows).collect()}
     assert found == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
     assert neardup.group_near_duplicates(rows.limit(0)).count() == 0
+
+
+def made_family(pages: int, pairs: int) -> list[str]:
+    """Made-up pages of one template, about 0.78 similar to each other; the first ``pairs`` twos are about 0.83 similar."""
+    template, texts = made_words(1, 280), []
+    for i in range(pages):
+        twin = i // 2 if i < 2 * pairs else -i
+        texts.append(f"{template} {made_words(5000 + twin, 12)} {made_words(9000 + i, 28)}")
+    return texts
+
+
+def similar_pairs(texts: list[str]) -> set[tuple[int, int]]:
+    sets = [set(neardup.shingle_hashes(t, 5).tolist()) for t in texts]
+    return {(j, i) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)}
+
+
+def test_links_within_a_large_template_family(spark):
+    texts = made_family(200, 3)
+    assert similar_pairs(texts) == {(0, 1), (2, 3), (4, 5)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in neardup.group_near_duplicates(rows).collect()}
+    assert found == {i: i - i % 2 if i < 6 else i for i in range(200)}
