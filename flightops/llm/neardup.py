@@ -78,8 +78,8 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
     """Pairs of a region that may be linked, few enough to keep their number near that of its documents.
 
     Pairs that agree so well that they are linked almost surely only need to span their group. Of the
-    others, each document keeps its best candidates outside its group. A document with more of them is
-    crowded and also comes paired with itself.
+    others, each document keeps its best candidates outside its group. A document with more partners than
+    these is crowded and also comes paired with itself, so that no link hangs on an unconfirmed one.
     """
     n = len(ids)
     same = np.zeros((n, n), dtype=np.uint8)
@@ -100,6 +100,7 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
     for i, j, a in zip(left[order].tolist(), right[order].tolist(), agree[order].tolist()):
         x, y = find(i), find(j)
         if x == y:
+            crowded |= {i, j}
             continue
         if a >= sure:
             root[x] = y
@@ -113,6 +114,19 @@ def _pairs_of_region(ids: np.ndarray, values: np.ndarray, likely: float) -> Iter
     yield from ((ids[i], ids[i]) for i in crowded)
 
 
+def _overfull(keys: np.ndarray, begun: bool, open_end: bool) -> np.ndarray:
+    """Per sorted signature, whether its region is too long to compare all pairs, or is not all here.
+
+    ``begun`` and ``open_end`` tell that the first and the last region may have more documents elsewhere.
+    """
+    edges = np.flatnonzero((keys[1:, : DEPTH + 1] != keys[:-1, : DEPTH + 1]).any(axis=1)) + 1
+    lengths = np.diff([0, *edges.tolist(), len(keys)])
+    over = lengths > REGION
+    over[0] |= begun
+    over[-1] |= open_end
+    return np.repeat(over, lengths)
+
+
 def _regions(keys: np.ndarray, depth: int = DEPTH) -> Iterator[slice]:
     """Runs of sorted signatures that share at least ``depth`` values, each split deeper if it is too long."""
     changes = np.flatnonzero((keys[1:, :depth] != keys[:-1, :depth]).any(axis=1)) + 1
@@ -154,7 +168,7 @@ def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
         return pd.Series([row.tobytes() for row in (values[:, ::2] & 15 | (values[:, 1::2] & 15) << 4).astype(np.uint8)])
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        rest, begun = None, True
         for frame in _and_last(frames):
             last = frame is None
             rest = frame if rest is None else rest if last else pd.concat([rest, frame], ignore_index=True)
@@ -173,7 +187,9 @@ def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
                 if len(keys) - end > 8 * REGION:
                     end = len(keys)
             pairs = {(min(p), max(p)) for run in _regions(keys[:end], DEPTH + 1) for p in _pairs_of_region(ids[run], values[run], likely)}
+            pairs |= {(i, i) for i in ids[:end][_overfull(keys[:end], begun, last)]}
             yield pd.DataFrame(list(pairs), columns=["a", "b"], dtype="int64")
+            begun = end == len(keys) or begun and end == 0
             rest = rest.iloc[end if end < len(keys) else max(0, len(keys) - REGION // 2) :] if not last else None
 
     rows = nodes.select("id", F.explode(sort_keys("signature")).alias("key"), short("signature").alias("short"))

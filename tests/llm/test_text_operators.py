@@ -237,3 +237,17 @@ def test_links_within_a_large_template_family(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in neardup.group_near_duplicates(rows).collect()}
     assert found == {i: i - i % 2 if i < 6 else i for i in range(200)}
+
+
+def test_no_pair_is_lost_in_a_region_too_long_to_compare(spark):
+    # Made-up signatures: all agree in the first three values of every tree, and a pair differs in the next one.
+    orders = [np.random.default_rng(100 + t).permutation(neardup.HASHES)[:8].tolist() for t in range(neardup.TREES)]
+    shared = sorted({p for order in orders for p in order[: neardup.DEPTH]})
+    apart = sorted({next(p for p in order if p not in shared) for order in orders})
+    draw = np.random.default_rng(1)
+    values = draw.integers(0, 1 << 32, (1500, neardup.HASHES), dtype=np.uint32).repeat(2, axis=0)
+    values[:, shared] = 7
+    values[:, apart] = draw.integers(0, 1 << 32, (3000, len(apart)), dtype=np.uint32)
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(values)], "id long, signature binary")
+    met = {tuple(r) for r in neardup.candidates(nodes, 0.8).collect()}
+    assert all((i, i + 1) in met or {(i, i), (i + 1, i + 1)} <= met for i in range(0, 3000, 2))
