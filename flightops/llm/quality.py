@@ -2,7 +2,8 @@
 
 Texts are measured with built-in functions only. Mergeable quantile sketches per language and source
 turn the measured ratios into fences, which are joined back to judge each document against its own
-kind. Only the few texts that break a fixed base rule fail whatever their kind.
+kind. Sources with few texts, or with much junk, are held to their language, and languages to all texts.
+Only the few texts that break a fixed base rule fail whatever their kind.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ RATIOS = {
 }
 # A text fails beyond the median plus so many interquartile ranges.
 SPREADS = 6.0
+# A kind with fewer texts has no fences of its own, and no fence lies further out than so many times the
+# distance from median to fence in the wider kind.
+FEW_TEXTS = 30
+SLACK = 1.5
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,20 +84,43 @@ def fences(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source"), m: s
     """One row per language and source: the largest accepted value of each ratio.
 
     Quantiles come from sketches that Spark builds per partition and merges, so a source that holds a
-    third of all rows costs no more than any other. Texts without words take no part.
+    third of all rows costs no more than any other. Texts without words take no part. ``keys`` go from
+    the widest kind to the narrowest; each kind is held to the one around it. Only the length of words is
+    a language's own, however far it lies from that of others.
     """
     column = F.col(m)
-    sketched = measured.where(column["n_words"] > 0).groupBy(*keys).agg(
-        *(F.percentile_approx(ratio(column), [0.25, 0.5, 0.75], 10_000).alias(name) for name, (ratio, _) in RATIOS.items())
-    )
-    fence = lambda name, least: F.col(name)[1] + SPREADS * F.greatest(F.col(name)[2] - F.col(name)[0], F.lit(least))
-    return sketched.select(*keys, F.struct(*(fence(name, least).alias(name) for name, (_, least) in RATIOS.items())).alias("fence"))
+    sketched = stored(measured.where(column["n_words"] > 0).rollup(*keys).agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("_texts"),
+        *(F.percentile_approx(ratio(column), [0.25, 0.5, 0.75], 10_000).alias(f"_{name}") for name, (ratio, _) in RATIOS.items()),
+    ), "quality-sketches")
+
+    def beyond(name: str, times: float) -> Column:
+        low, middle, high = (F.col(f"_{name}")[i] for i in range(3))
+        return middle + times * SPREADS * F.greatest(high - low, F.lit(RATIOS[name][1]))
+
+    level = lambda n: sketched.where(F.col("_level") == (1 << len(keys) - n) - 1)
+    held = level(0).select(F.struct(*(beyond(x, 1).alias(x) for x in RATIOS)).alias("fence"), F.struct(*(beyond(x, SLACK).alias(x) for x in RATIOS)).alias("limit"))
+    for n, key in enumerate(keys, 1):
+        wide = held.select(*(F.col(k).alias(f"_wide_{k}") for k in keys[: n - 1]), F.col("fence").alias("_fence"), F.col("limit").alias("_limit"))
+        same = F.lit(True)
+        for k in keys[: n - 1]:
+            same = same & F.col(k).eqNullSafe(F.col(f"_wide_{k}"))
+
+        def bound(name: str, times: float, around: str) -> Column:
+            own = beyond(name, times)
+            free = key == "lang" and name == "word_length"
+            return F.when(F.col("_texts") < FEW_TEXTS, F.col(around)[name]).otherwise(own if free else F.least(own, F.col("_limit")[name])).alias(name)
+
+        held = level(n).join(wide, same).select(
+            *keys[:n], F.struct(*(bound(x, 1, "_fence") for x in RATIOS)).alias("fence"), F.struct(*(bound(x, SLACK, "_limit") for x in RATIOS)).alias("limit")
+        )
+    return held.select(*keys, "fence")
 
 
 def judge(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source"), m: str = "measures") -> DataFrame:
     """``measured`` with the booleans ``base_failed`` and ``kept``.
 
-    A text is kept if it passes the base rules and no ratio lies beyond the fence of its language and
+    A text is kept if it passes the base rules and no ratio lies beyond the fence for its language and
     source. Nulls in these columns form a kind of their own. Repeated rows are judged alike; an empty
     table gives an empty result. The keys and columns of these two names are replaced.
     """

@@ -178,6 +178,16 @@ def test_quality_measures_and_verdicts(spark, odd):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_junk_fails_in_small_and_in_junk_heavy_sources(spark):
+    # Made-up junk: a symbol pair after every word.
+    junk = lambda i: made_words(i, 80).replace(" ", "## ")
+    rows = [(i, made_words(i, 80), "en", "clean") for i in range(200)]
+    rows += [(i, junk(i) if i % 5 < 2 else made_words(i, 80), "en", "mixed") for i in range(200, 250)]
+    rows += [(250, junk(250), "en", "single"), (251, made_words(251, 80), "en", None), (252, junk(252), None, "single"), (253, made_words(253, 80), "xx", "single")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("measures", quality.measures())
+    assert {r.doc_id for r in quality.judge(docs).where("kept").collect()} == {r[0] for r in rows if "#" not in r[1]}
+
+
 def test_turns_are_recovered_from_marked_lines(spark):
     # Made-up chats; every third answer lacks its marker.
     def chat_of(i):
