@@ -14,21 +14,21 @@ Documents with equal sets are one node throughout, so copies never meet each oth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.common import read_table, stored, words_of
+from flightops.llm.common import read_table, stored, texts_of, words_of
+from flightops.llm.links import components
 
 HASHES = 128  # values in a signature
 TREES = 14
 DEPTH = 3  # values that all documents of a region share at least
 REGION = 512  # documents in a region before it is split deeper
 NEIGHBOURS = 4  # uncertain candidates per document and region
-MASK_BITS = 1 << 23
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -201,34 +201,6 @@ def _and_last(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def _maybe_in(wanted: DataFrame) -> Callable[[Column], Column]:
-    """A test of ids that holds for all in ``wanted`` and few others, so that most other texts need not move.
-
-    It reads a bit mask of fixed size. The more ids there are, the more others pass; the join that
-    follows is exact in any case.
-    """
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(MASK_BITS))
-    bit = place("id") + 1  # these functions count from one
-    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    mask = np.zeros(MASK_BITS // 8, dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        first = 4096 * (row.n - 1)
-        mask[first : first + 4096] = np.frombuffer(row.bits, dtype=np.uint8)
-
-    @F.pandas_udf("boolean")
-    def maybe(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(dtype=np.int64)
-        return pd.Series((mask[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return lambda column: maybe(place(column))
-
-
-def _texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """The columns of ``wanted``, which holds distinct ids, and the text of each id."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return texts.where(_maybe_in(wanted)("id")).join(wanted, "id").dropDuplicates(["id"])
-
-
 def rare_pairs(docs: DataFrame, crowded: DataFrame, size: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Distinct pairs ``a < b`` with every pair of this similarity between different components of ``crowded``.
 
@@ -250,7 +222,7 @@ def rare_pairs(docs: DataFrame, crowded: DataFrame, size: int, similarity: float
                     "n": np.repeat(n, n), "shingle": np.concatenate(sets).view(np.int64),
                 })
 
-    texts = _texts(docs, crowded, key, text).select("id", "component", "text")
+    texts = texts_of(docs, crowded, key, text).select("id", "component", "text")
     rows = stored(texts.mapInPandas(spread, "id long, component long, n long, shingle long"), "shingles")
     between = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     ordered = rows.join(between.select("shingle", "found"), "shingle").groupBy("id", "component", "n").agg(
@@ -285,38 +257,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, k
         return pd.Series(out)
 
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(_texts(docs, wanted, key, text).select("id", full_set("text").alias("set")), "shingle-sets")
+    sets = stored(texts_of(docs, wanted, key, text).select("id", full_set("text").alias("set")), "shingle-sets")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(linked("set_a", "set_b")).select("a", "b")
     )
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id reachable) of every node that has a link.
-
-    Every node points to its smallest neighbour, pointers are followed once, and the links are redrawn
-    between the nodes pointed to. Each pass at least halves the nodes that are left.
-    """
-    links = stored(links, "links")
-    labels: DataFrame | None = None
-    while not links.isEmpty():
-        both = links.union(links.select(F.col("b"), F.col("a"))).toDF("id", "next")
-        parent = both.groupBy("id").agg(F.least(F.min("next"), F.col("id")).alias("parent"))
-        grand = parent.toDF("parent", "grand")
-        parent = stored(parent.join(grand, "parent").select("id", F.col("grand").alias("parent")), "parents")
-        if labels is None:
-            labels = parent.toDF("id", "component")
-        else:
-            moved = parent.toDF("component", "parent")
-            labels = stored(labels.join(moved, "component", "left").select("id", F.coalesce("parent", "component").alias("component")), "labels")
-        left, right = parent.toDF("a", "x"), parent.toDF("b", "y")
-        links = stored(
-            links.join(left, "a").join(right, "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
-            "links",
-        )
-    return labels if labels is not None else links.toDF("id", "component")
-
-
 def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``n_shingles``, ``component_id`` (smallest key of its group) and ``kept``.
 
