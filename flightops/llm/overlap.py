@@ -75,6 +75,17 @@ def linked_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> Iter
             lists[x].append(i)
 
 
+def _pieces(frames: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The rows in small frames, so that a task holds few sets at once."""
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start : start + rows]
+
+
+def _digest(hashes: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None
+
+
 def _described(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
     """Per document its set's size, digest, and smallest three tenths.
 
@@ -82,16 +93,16 @@ def _described(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
     :func:`_shared`.
     """
 
-    @F.pandas_udf("struct<n_shingles:long,digest:binary,start:array<long>>")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for t in texts:
-            h = shingle_hashes(t, size)
-            digest = hashlib.blake2b(h.tobytes(), digest_size=16).digest() if len(h) else None
-            rows.append((len(h), digest, h[: len(h) // 5 + max(1, len(h) // 10)].view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "start"])
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _pieces(frames):
+            sets = [shingle_hashes(t, size) for t in part["text"]]
+            yield pd.DataFrame({
+                "id": part["id"], "n_shingles": [len(h) for h in sets], "digest": [_digest(h) for h in sets],
+                "start": [h[: len(h) // 5 + max(1, len(h) // 10)].view(np.int64) for h in sets],
+            })
 
-    return docs.select(F.col(key).cast("long").alias("id"), measure(text).alias("m")).select("id", "m.*")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return texts.mapInPandas(measure, "id long, n_shingles long, digest binary, start array<long>")
 
 
 def _shared(nodes: DataFrame) -> DataFrame:
@@ -109,14 +120,15 @@ def _shared(nodes: DataFrame) -> DataFrame:
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int, key: str, text: str) -> DataFrame:
     """``node`` and the whole ``shingles`` of each node."""
 
-    @F.pandas_udf("struct<digest:binary,shingles:array<long>>")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t, size) for t in texts]
-        return pd.DataFrame({"digest": [hashlib.blake2b(h.tobytes(), digest_size=16).digest() for h in sets], "shingles": [h.view(np.int64) for h in sets]})
+    def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _pieces(frames):
+            sets = [shingle_hashes(t, size) for t in part["text"]]
+            rows = pd.DataFrame({"node": part["node"], "shingles": [h.view(np.int64) for h in sets]})
+            yield rows[[_digest(h) == d for h, d in zip(sets, part["digest"])]]
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    met = texts.where(maybe_in(nodes)("id")).join(nodes.select("id", "node", "digest"), "id").withColumn("s", whole("text"))
-    return met.where("s.digest = digest").dropDuplicates(["node"]).select("node", "s.shingles")
+    met = texts.where(maybe_in(nodes)("id")).join(nodes.select("id", "node", "digest"), "id")
+    return met.select("node", "digest", "text").mapInPandas(whole, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _islands(sets: DataFrame, percent: int) -> DataFrame:
