@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents within the quality fences of their language and source."""
-    judged = quality.judge(docs.withColumn("_measures", quality.measures()), m="_measures")
+    judged = quality.judge(stored(docs.withColumn("_measures", quality.measures()), "measured"), m="_measures")
     return judged.where("kept").select(docs.columns)
 
 
