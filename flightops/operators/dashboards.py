@@ -388,6 +388,28 @@ def weather_delay_by_band(flights: DataFrame, bands: dict[str, list[float]] = WE
         "measure_by", F.asc_nulls_first("band_from"))
 
 
+def departure_buffer_plan(flights: DataFrame, airports: DataFrame, goal_pct: int = 80) -> DataFrame:
+    """Minutes of padding that each origin and departure block needs so that more than the goal leaves on time.
+
+    Flights are first counted per delay value, so that the exact percentile is read from a small table,
+    however busy an airport is. A flight is on time when it leaves less than 15 minutes late.
+    """
+    known = flights.where((F.coalesce(F.col("cancelled"), F.lit(0)) == 0) & F.col("dep_delay_new").isNotNull())
+    keys = ["origin_airport_id", "dep_time_blk"]
+    counts = known.groupBy(*keys, "dep_delay_new").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("n").over(group.orderBy("dep_delay_new").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select("*", so_far.alias("so_far"), F.sum("n").over(group).alias("flights"))
+    enough = F.col("so_far") * 100 > F.col("flights") * goal_pct
+    g = ranked.groupBy(*keys).agg(
+        F.max("flights").alias("flights"),
+        (F.coalesce(F.sum(F.when(F.col("dep_delay_new") < 15, F.col("n"))), F.lit(0)) / F.max("flights")).alias("on_time_share"),
+        F.greatest(F.floor(F.min(F.when(enough, F.col("dep_delay_new"))) - 15) + 1, F.lit(0)).cast("int").alias("buffer_minutes"))
+    names = checked_broadcast(airports.select("origin_airport_id", "display_airport_name"))
+    return g.join(names, "origin_airport_id", "left").select(
+        "origin_airport_id", "display_airport_name", "dep_time_blk", "flights", "on_time_share", "buffer_minutes")
+
+
 def distance_group_delay(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per airline name and distance group: flights, delay rate of operated flights and mean delay."""
     return measures(_named(flights, airlines), ["total_flights", "delay_rate", "avg_dep_delay"],
@@ -759,3 +781,18 @@ SELECT measure_by, band_from, band_to, count(*) AS flights,
        sum(coalesce(cancelled, 0)) * 1.0 / count(*) AS cancellation_rate
 FROM banded GROUP BY measure_by, band_from, band_to
 """
+
+# The smallest delay that more than 80 percent of the flights stay within, less the 14 minutes allowed.
+DEPARTURE_BUFFER_PLAN_SQL = with_star_sql("""
+, known AS (
+  SELECT *, rank() OVER w AS below, count(*) OVER (PARTITION BY origin_airport_id, dep_time_blk) AS n
+  FROM flights WHERE coalesce(cancelled, 0) = 0 AND dep_delay_new IS NOT NULL
+  WINDOW w AS (PARTITION BY origin_airport_id, dep_time_blk ORDER BY dep_delay_new DESC)
+)
+SELECT k.origin_airport_id, a.display_airport_name, dep_time_blk, count(*) AS flights,
+       count(*) FILTER (WHERE dep_delay_new < 15) * 1.0 / count(*) AS on_time_share,
+       CAST(greatest(0, floor(min(dep_delay_new) FILTER (WHERE (n - below + 1) * 100 > n * 80) - 15) + 1) AS INTEGER)
+         AS buffer_minutes
+FROM known k LEFT JOIN airports a ON k.origin_airport_id = a.origin_airport_id
+GROUP BY k.origin_airport_id, a.display_airport_name, dep_time_blk
+""")

@@ -69,6 +69,10 @@ def classification_report(scored: DataFrame) -> DataFrame:
     return metrics.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+# Distinct scores that one task sums up at most, about.
+RANGE_ROWS = 2_000_000
+
+
 def _quantile_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     found = df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if probs else []
@@ -78,16 +82,19 @@ def _quantile_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
 
 
 def running_totals(df: DataFrame, order: str, values: list[str], descending: bool = True,
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` in the order of ``order``, computed in parallel.
 
     ``order`` must be unique per row (aggregate by it first). Rows are put in
     ``buckets`` contiguous ranges of ``order`` (approximate quantiles, so the
     ranges hold similar row counts); each range computes its own running sums,
     and the sums of all earlier ranges are added from a one-row-per-bucket
-    table. Output: ``df`` plus ``cum_<v>`` for every value and ``all_<v>``,
+    table. Without ``buckets`` their number grows with the rows, so that no range
+    outgrows a task. Output: ``df`` plus ``cum_<v>`` for every value and ``all_<v>``,
     the grand total.
     """
+    if buckets is None:
+        buckets = max(64, -(-df.count() // RANGE_ROWS))
     splits = _quantile_splits(df, order, buckets)
     b = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket", handleInvalid="keep").transform(
         df.withColumn(order, F.col(order).cast("double")))
@@ -115,11 +122,11 @@ def score_counts(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
 
 
-def _cumulative(scored: DataFrame, buckets: int) -> DataFrame:
+def _cumulative(scored: DataFrame, buckets: int | None) -> DataFrame:
     return running_totals(score_counts(scored), "score", ["pos", "neg"], descending=True, buckets=buckets)
 
 
-def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def roc_curve(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """(fpr, tpr) at every distinct score threshold, plus the (0, 0) anchor with NULL threshold."""
     c = _cumulative(scored, buckets)
     points = c.select(
@@ -130,7 +137,7 @@ def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
     return anchor.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """Trapezoid area under the ROC curve (ties count half), with class sizes."""
     c = _cumulative(scored, buckets)
     term = F.col("neg").cast("double") * (F.lit(2.0) * F.col("cum_pos") - F.col("pos"))
@@ -143,7 +150,7 @@ def roc_auc(scored: DataFrame, buckets: int = 64) -> DataFrame:
                F.col("s") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("roc_auc"))
 
 
-def pr_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def pr_curve(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """Precision and recall per distinct threshold until recall first reaches 1, plus the anchor."""
     c = _cumulative(scored, buckets)
     tp, fp, p = F.col("cum_pos"), F.col("cum_neg"), F.col("all_pos")
@@ -156,7 +163,7 @@ def pr_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
     return anchor.unionByName(points)
 
 
-def pr_auc(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def pr_auc(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """Trapezoid area under the precision-recall curve (not average precision)."""
     c = _cumulative(scored, buckets)
     tp, fp, p = F.col("cum_pos"), F.col("cum_neg"), F.col("all_pos")

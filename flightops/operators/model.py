@@ -25,10 +25,10 @@ from flightops.sources.feeds import read_artifact, write_artifact
 
 VOCAB_SCHEMA = "feature string, position int, category string, capped boolean, kept boolean"
 
-# Boosting settings of the delay model. Leaves of a tenth of the weight or more and a least gain per split
-# keep 150 deep rounds from learning single airports by heart.
-GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, minInstancesPerNode=20, minWeightFractionPerNode=0.1,
-                  minInfoGain=0.01, featureSubsetStrategy="onethird", maxBins=256, seed=42)
+# Boosting settings of the delay model. Every round sees part of the rows and inputs and has large leaves,
+# which keeps 150 deep rounds from learning single airports by heart.
+GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, minInstancesPerNode=100, subsamplingRate=0.3,
+                  featureSubsetStrategy="0.1", maxBins=256, seed=42)
 
 # Training rows per task. Each round runs several short jobs, so small tables train fastest in few tasks.
 ROWS_PER_TASK = 20_000

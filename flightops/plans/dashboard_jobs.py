@@ -156,3 +156,8 @@ def distance_group_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_by_weather_band(spark: SparkSession, folder: str) -> DataFrame:
     return D.cancellation_by_weather_band(star_from_feeds(spark, folder).flights)
+
+
+def departure_buffer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_feeds(spark, folder)
+    return D.departure_buffer_plan(s.flights, s.airports)

@@ -134,7 +134,7 @@ REPORT_TEMPLATES = {
     "busy_delay_airports": (
         """SELECT a.display_airport_name AS airport_name, a.origin_city_name AS city, count(*) AS total_flights,
                   CAST(sum(f.dep_del15) AS BIGINT) AS delayed_flights,
-                  floor(sum(f.dep_del15) * 1e2 / count(*) * 1e2 + 5e-1) / 1e2 AS delay_rate_pct
+                  round(sum(f.dep_del15) * 1e2 / count(*), 2) AS delay_rate_pct
            FROM flights f JOIN airports a ON f.origin_airport_id = a.origin_airport_id
            GROUP BY a.display_airport_name, a.origin_city_name
            HAVING count(*) > :min_flights
@@ -143,9 +143,9 @@ REPORT_TEMPLATES = {
     "airline_otp_ranking": (
         """SELECT l.carrier_name, count(*) AS total_flights,
                   count_if(f.dep_del15 = 0 AND f.cancelled = 0) AS on_time_flights,
-                  floor(count_if(f.dep_del15 = 0 AND f.cancelled = 0) * 1e2 / count(*) * 1e2 + 5e-1) / 1e2
+                  round(count_if(f.dep_del15 = 0 AND f.cancelled = 0) * 1e2 / count(*), 2)
                     AS otp_pct,
-                  floor(avg(f.dep_delay_new) * 1e2 + 5e-1) / 1e2 AS avg_dep_delay
+                  round(avg(f.dep_delay_new), 2) AS avg_dep_delay
            FROM flights f JOIN airlines l ON f.op_unique_carrier = l.op_unique_carrier
            GROUP BY l.carrier_name
            HAVING count(*) >= :min_flights
@@ -153,7 +153,7 @@ REPORT_TEMPLATES = {
         {"min_flights": 1}),
     "cancellation_reasons": (
         """SELECT f.cancellation_code, r.reason_description, count(*) AS cancellation_count,
-                  floor(count(*) * 1e2 / (SELECT sum(cancelled) FROM flights) * 1e2 + 5e-1) / 1e2 AS share_pct
+                  round(count(*) * 1e2 / (SELECT sum(cancelled) FROM flights), 2) AS share_pct
            FROM flights f JOIN delay_reasons r ON r.reason_code = concat('CANCEL_', f.cancellation_code)
            WHERE f.cancelled = 1 AND f.month BETWEEN :first_month AND :last_month
            GROUP BY f.cancellation_code, r.reason_description
@@ -161,8 +161,8 @@ REPORT_TEMPLATES = {
         {"first_month": 1, "last_month": 12}),
     "delayed_routes": (
         """SELECT origin, origin_city_name AS origin_city, dest, dest_city_name AS dest_city,
-                  count(*) AS route_volume, floor(avg(dep_delay_new) * 1e1 + 5e-1) / 1e1 AS avg_dep_delay,
-                  floor(sum(dep_del15) * 1e2 / count(*) * 1e2 + 5e-1) / 1e2 AS delay_rate_pct
+                  count(*) AS route_volume, round(avg(dep_delay_new), 1) AS avg_dep_delay,
+                  round(sum(dep_del15) * 1e2 / count(*), 2) AS delay_rate_pct
            FROM flights
            GROUP BY origin, origin_city_name, dest, dest_city_name
            HAVING count(*) >= :min_volume

@@ -15,7 +15,8 @@ from flightops.operators import metrics
 from flightops.operators import model as mdl
 from flightops.operators import model_table as mt
 from flightops.plans.workspace import job_root
-from flightops.sources.feeds import is_complete, read_artifact, read_feed, write_artifact
+from flightops.sources import versions
+from flightops.sources.feeds import feed_stamp, is_complete, read_artifact, read_feed, write_artifact
 
 RATES_SCHEMA = "dimension string, key string, labelled_rows bigint, rate double"
 
@@ -92,16 +93,21 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return mt.correlation_matrix(_train(spark, folder))
 
 
+def _of_training_data(spark: SparkSession, folder: str, name: str) -> str:
+    """Where something learned from the training table is kept; new training data has another place."""
+    return f"{job_root(spark, folder)}/{name}/{feed_stamp(spark, folder, 'model_train')}"
+
+
 def historical_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rates over the whole training table, saved as an artifact and read back."""
-    path = f"{job_root(spark, folder)}/historical_rates"
+    path = _of_training_data(spark, folder, "historical_rates")
     write_artifact(mt.historical_rates(_train(spark, folder)), path)
     return read_artifact(spark, path, RATES_SCHEMA)
 
 
 def saved_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The saved historical rates, computed and saved first when absent."""
-    path = f"{job_root(spark, folder)}/historical_rates"
+    path = _of_training_data(spark, folder, "historical_rates")
     return read_artifact(spark, path, RATES_SCHEMA) if is_complete(spark, path) else historical_rates(spark, folder)
 
 
@@ -132,13 +138,26 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
 # --- training, scoring, evaluation -------------------------------------------
 
 def model_path(spark: SparkSession, folder: str) -> str:
-    return f"{job_root(spark, folder)}/delay_model"
+    return _of_training_data(spark, folder, "delay_model")
+
+
+def save_model(spark: SparkSession, model: mdl.DelayModel, base: str, others: dict[str, DataFrame] | None = None) -> None:
+    """Save a model, and tables that belong to it, and switch over to them in one step."""
+    version = versions.new_version(spark, base)
+    folder = f"{base}/model/version={version}"
+    model.save(folder)
+    tables = {name: versions.write_version(frame, base, name, version) for name, frame in (others or {}).items()}
+    versions.switch(spark, base, version, {"model": [folder], **tables})
+
+
+def load_model(spark: SparkSession, base: str) -> mdl.DelayModel:
+    return mdl.DelayModel.load(spark, versions.current(spark, base)["model"][0])
 
 
 def train_delay_model(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
     """Train on all labelled training rows (stratified 80/20), save the model, return the record."""
     model, record = mdl.train_and_validate(_train(spark, folder), 0.2, 42, params)
-    model.save(model_path(spark, folder))
+    save_model(spark, model, model_path(spark, folder))
     return spark.createDataFrame(
         [(record["train_samples"], record["val_samples"], record["val_roc_auc"], record["trained_at"])],
         "train_samples bigint, val_samples bigint, val_roc_auc double, trained_at string")
@@ -147,9 +166,9 @@ def train_delay_model(spark: SparkSession, folder: str, params: dict | None = No
 def saved_model(spark: SparkSession, folder: str) -> mdl.DelayModel:
     """The model saved for these feeds, trained and saved first when there is none."""
     path = model_path(spark, folder)
-    if not is_complete(spark, f"{path}/record"):  # the part that is saved last
+    if not is_complete(spark, path):
         train_delay_model(spark, folder)
-    return mdl.DelayModel.load(spark, path)
+    return load_model(spark, path)
 
 
 def score_model_rows(spark: SparkSession, folder: str) -> DataFrame:

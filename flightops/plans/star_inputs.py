@@ -7,6 +7,7 @@ every feed column a report does not use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +25,17 @@ class Star:
     reasons: DataFrame
 
 
-def star_from_feeds(spark: SparkSession, folder: str, year: int = 2019, with_id: bool = False) -> Star:
+def star_from_feeds(spark: SparkSession, folder: str, year: int = 2019, with_id: bool = False,
+                    read: Callable[[SparkSession, str, str], DataFrame] = read_feed) -> Star:
     """The four star tables (and the airport-day weather) planned from raw feeds.
 
     ``with_id`` adds the surrogate ``flight_id``; reports leave it out so that
-    their filters push down into the on-time scan.
+    their filters push down into the on-time scan. ``read`` gives a feed by its folder and name.
     """
-    airlines = star.build_airlines(read_feed(spark, folder, "carrier_decode"))
-    listing = read_feed(spark, folder, "airport_list")
-    airports = star.build_airports(listing, read_feed(spark, folder, "airport_coords"))
-    weather = star.map_station_weather(read_feed(spark, folder, "station_weather"), listing)
+    airlines = star.build_airlines(read(spark, folder, "carrier_decode"))
+    listing = read(spark, folder, "airport_list")
+    airports = star.build_airports(listing, read(spark, folder, "airport_coords"))
+    weather = star.map_station_weather(read(spark, folder, "station_weather"), listing)
     flights = star.ingest_flights(
-        read_feed(spark, folder, "ontime_reporting"), airlines, airports, weather, year=year, with_id=with_id)
+        read(spark, folder, "ontime_reporting"), airlines, airports, weather, year=year, with_id=with_id)
     return Star(airlines, airports, weather, flights, star.reason_dimension(spark))

@@ -9,10 +9,14 @@ as exported text files.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightops.sources import versions
+
 FEEDS = (
     "ontime_reporting",
     "carrier_decode",
@@ -23,6 +27,9 @@ FEEDS = (
     "model_train",
     "model_test",
     "scenario_requests",
+    "rotation_reporting",
+    "passenger_traffic",
+    "carrier_staff",
 )
 
 
@@ -35,24 +42,6 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(folder, name))
 
 
-def read_csv_feed(spark: SparkSession, path: str, types: dict[str, str], columns=None) -> DataFrame:
-    """A headed CSV, read by column name, never by position.
-
-    Every field is read as text, so a layout change cannot shift values into
-    the wrong column, then cast with ``try_cast``: unparseable values and the
-    usual missing-value markers become NULL. ``types`` maps header names to
-    Spark SQL types; ``columns`` restricts the read to a subset.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    wanted = list(columns) if columns is not None else [c for c in raw.columns if c in types]
-    out = []
-    for name in wanted:
-        text = F.trim(F.col(f"`{name}`"))
-        text = F.when(~text.isin("", "NA", "N/A", "NaN", "nan", "null", "NULL"), text)
-        out.append(text.try_cast(types.get(name, "string")).alias(name))
-    return raw.select(*out)
-
-
 # Spark types of the on-time feed's columns, by header name.
 ONTIME_TYPES = {
     "MONTH": "int", "DAY_OF_MONTH": "int", "DAY_OF_WEEK": "int",
@@ -72,20 +61,99 @@ ONTIME_TYPES = {
 ONTIME_SCHEMA = ", ".join(f"{name} {t}" for name, t in ONTIME_TYPES.items())
 
 
+# Spark types of the five operational feeds that also arrive as CSV files.
+CSV_FEEDS = {
+    "ontime_reporting": ONTIME_TYPES,
+    "carrier_decode": {"AIRLINE_ID": "int", "OP_UNIQUE_CARRIER": "string", "CARRIER_NAME": "string"},
+    "airport_list": {"ORIGIN_AIRPORT_ID": "int", "DISPLAY_AIRPORT_NAME": "string", "ORIGIN_CITY_NAME": "string",
+                     "NAME": "string"},
+    "airport_coords": {"ORIGIN_AIRPORT_SEQ_ID": "int", "ORIGIN_AIRPORT_ID": "int", "ORIGIN": "string",
+                       "LATITUDE": "double", "LONGITUDE": "double"},
+    "station_weather": {"STATION": "string", "NAME": "string", "DATE": "string", "AWND": "double", "PRCP": "double",
+                        "SNOW": "double", "SNWD": "double", "TMAX": "double"},
+}
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder, grouped by the columns that their first line names."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in fs.globStatus(pattern) or []:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file.getPath()), "UTF-8"))
+        try:
+            first = reader.readLine()
+        finally:
+            reader.close()
+        if first:
+            groups.setdefault(tuple(next(csv.reader([first]))), []).append(file.getPath().toString())
+    return groups
+
+
+def read_csv_records(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
+    """Headed CSV files as typed columns, by name in whatever order each file has them.
+
+    Only an empty field is NULL; all other text stays as it is, with blanks, quotes and line breaks. For a
+    line whose values don't fit the types, ``set_aside`` holds its text; it is NULL for all others.
+    """
+    options = dict(header=True, multiLine=True, quote='"', escape='"', mode="PERMISSIVE", columnPruning=False,
+                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, columnNameOfCorruptRecord="set_aside")
+    schema = ", ".join(f"`{c}` {t}" for c, t in types.items()) + ", set_aside string"
+    out = spark.createDataFrame([], schema)
+    for columns, files in _files_by_header(spark, folder).items():
+        declared = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns) + ", set_aside string"
+        part = spark.read.options(**options).schema(declared).csv(files)
+        out = out.unionByName(part.select("set_aside", *[c for c in columns if c in types]), allowMissingColumns=True)
+    return out.select("set_aside", *[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in types.items()])
+
+
+def land_csv_feed(spark: SparkSession, folder: str, feed: str, landing: str) -> None:
+    """Parse a feed's CSV files once and keep its records, and the lines that don't fit, below ``landing``."""
+    records = read_csv_records(spark, folder, CSV_FEEDS[feed])
+    records.withColumn("fits", F.col("set_aside").isNull().cast("string")).write.partitionBy("fits").parquet(f"{landing}/{feed}")
+
+
+def _landed(spark: SparkSession, landing: str, feed: str, fits: bool) -> DataFrame:
+    schema = ", ".join(["set_aside string", *[f"{c} {t}" for c, t in CSV_FEEDS[feed].items()], "fits string"])
+    return spark.read.schema(schema).parquet(f"{landing}/{feed}").where(F.col("fits") == str(fits).lower())
+
+
+def read_landed_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """The records of a landed CSV feed."""
+    return _landed(spark, landing, feed, True).drop("set_aside", "fits")
+
+
+def lines_set_aside(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """The text of the lines of a landed CSV feed whose values don't fit the declared types."""
+    return _landed(spark, landing, feed, False).select("set_aside")
+
+
 def write_artifact(df: DataFrame, path: str) -> None:
-    """Save a small artifact table (rates, vocabularies, metrics) as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    """Save a small artifact table (rates, vocabularies, metrics) as JSON lines.
+
+    It replaces the last one in one step; frames that read that one still can.
+    """
+    version = versions.new_version(df.sparkSession, path)
+    df.write.json(f"{path}/data/version={version}")
+    versions.switch(df.sparkSession, path, version, {"data": [f"{path}/data/version={version}"]})
 
 
 def read_artifact(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read an artifact written by ``write_artifact`` with its declared schema."""
-    return spark.read.schema(schema).json(path)
+    """Read the newest artifact written by ``write_artifact`` with its declared schema."""
+    return spark.read.schema(schema).json(versions.current(spark, path)["data"])
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether an artifact has been written to ``path`` to its end."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    return bool(versions.current(spark, path))
+
+
+def feed_stamp(spark: SparkSession, folder: str, name: str) -> str:
+    """Changes whenever the files of a feed do, so that what was derived from them can be told from stale results."""
+    files = spark.read.format("binaryFile").load(feed_path(folder, name))
+    stamp = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return f"{int(stamp or 0) % (1 << 64):016x}"
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties=None, partition_column=None,

@@ -9,7 +9,8 @@ import math
 import duckdb
 
 FEED_TABLES = ["ontime_reporting", "carrier_decode", "airport_list", "airport_coords", "station_weather",
-               "aircraft", "model_train", "model_test", "scenario_requests"]
+               "aircraft", "model_train", "model_test", "scenario_requests", "rotation_reporting", "passenger_traffic",
+               "carrier_staff"]
 
 
 def duck_rows(folder: str, sql: str):
