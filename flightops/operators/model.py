@@ -27,8 +27,13 @@ VOCAB_SCHEMA = "feature string, position int, category string, capped boolean, k
 
 # Boosting settings of the delay model. Every round sees part of the rows and inputs and has large leaves,
 # which keeps 150 deep rounds from learning single airports by heart.
-GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, minInstancesPerNode=100, subsamplingRate=0.3,
-                  featureSubsetStrategy="0.1", maxBins=256, seed=42)
+GBT_PARAMS = dict(maxIter=150, stepSize=0.08, maxDepth=6, subsamplingRate=0.9, featureSubsetStrategy="0.1",
+                  maxBins=256, seed=42)
+
+
+def leaf_rows(rows: int) -> int:
+    """Rows that each leaf has at least: a sixteenth of a small table, 400 of a large one, never under 20."""
+    return max(20, min(400, rows // 16))
 
 # Training rows per task. Each round runs several short jobs, so small tables train fastest in few tasks.
 ROWS_PER_TASK = 20_000
@@ -107,7 +112,7 @@ def train(train_rows: DataFrame, params: dict | None = None) -> DelayModel:
     numeric = [c for c in mt.NUMERIC if filled[c]]
     few = prepared.coalesce(-(-filled["rows"] // ROWS_PER_TASK) or 1).persist()
     try:
-        pipeline = _pipeline(numeric, dict(GBT_PARAMS, **(params or {}))).fit(few)
+        pipeline = _pipeline(numeric, {**GBT_PARAMS, "minInstancesPerNode": leaf_rows(filled["rows"]), **(params or {})}).fit(few)
     finally:
         few.unpersist()
     return DelayModel(pipeline, vocab, {"left_out": [c for c in mt.NUMERIC if not filled[c]]})

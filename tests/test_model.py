@@ -9,6 +9,7 @@ from flightops.operators import metrics
 from flightops.operators import model as mdl
 from flightops.operators import model_table as mt
 from flightops.plans import model_jobs
+from flightops.sources import versions
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,7 @@ def test_held_out_rows_rank_well(model, test_rows):
 def test_all_rounds_are_trained_and_split_on_single_categories(model):
     boosted = model.pipeline.stages[-1]
     assert len(boosted.trees) == 150
+    assert sum(tree.numNodes > 1 for tree in boosted.trees) >= 140
     categories = sum(model.pipeline.stages[1].categorySizes)
     assert any(i < categories for i in boosted.featureImportances.indices)
 
@@ -52,13 +54,33 @@ def test_a_model_trains_on_rows_with_empty_columns(spark, small_dir):
     assert fitted.score(rows).where("delay_probability IS NULL").count() == 0
 
 
-def test_a_damaged_model_is_an_error_not_a_reason_to_train(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(model_jobs, "is_complete", lambda spark, path: True)
-    monkeypatch.setattr(model_jobs, "model_path", lambda spark, folder: "/no/such/model")
-    with pytest.raises(Exception):
+def test_a_damaged_model_is_an_error_not_a_reason_to_train(spark, small_dir, monkeypatch, scratch):
+    base = os.path.join(scratch, "damaged-model")
+    versions.switch(spark, base, 1, {"model": [f"{base}/no/such/model"]})
+    monkeypatch.setattr(model_jobs, "model_path", lambda spark, folder: base)
+    with pytest.raises(Exception, match="no/such/model"):
         model_jobs.saved_model(spark, small_dir)
 
 
+def test_new_training_data_has_a_model_of_its_own(spark, small_dir, mid_dir, scratch):
+    folder = os.path.join(scratch, "growing-feed")
+    rows = spark.read.parquet(os.path.join(small_dir, "model_train.parquet"))
+    rows.write.parquet(f"{folder}/model_train.parquet")
+    first = model_jobs.model_path(spark, folder)
+    assert model_jobs.model_path(spark, folder) == first
+    rows.limit(1).write.mode("append").parquet(f"{folder}/model_train.parquet")
+    assert model_jobs.model_path(spark, folder) != first
+
+
+def test_summary_and_evaluation_agree_with_the_scores(spark, mid_dir, model, test_rows):
+    scored = mdl.as_scored(model.score(test_rows)).collect()
+    right = sum(r.label == r.predicted for r in scored) / len(scored)
+    summary, evaluated = model_jobs.model_summary(spark, mid_dir).first(), model_jobs.evaluate_saved_model(spark, mid_dir).first()
+    for row in (summary, evaluated):
+        assert row.test_samples == len(scored) and row.test_accuracy == pytest.approx(right)
+    assert summary.val_roc_auc == model.record["val_roc_auc"] and summary.test_roc_auc == pytest.approx(evaluated.test_roc_auc)
+
+
 def test_training_record(spark, mid_dir, model):
     rec = model.record
     labelled = mt.labelled(spark.read.parquet(os.path.join(mid_dir, "model_train.parquet"))).count()
