@@ -87,34 +87,31 @@ def _digest(hashes: np.ndarray) -> bytes | None:
 
 
 def _described(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """Per document its set's size, digest, and smallest three tenths.
-
-    Of two linked sets, each has at least a tenth of the other's size in common with it there, see
-    :func:`_shared`.
-    """
+    """Per document a number, ``node``, its set's size and digest, and the smallest quarter of the set, see :func:`_shared`."""
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _pieces(frames):
             sets = [shingle_hashes(t, size) for t in part["text"]]
             yield pd.DataFrame({
                 "id": part["id"], "n_shingles": [len(h) for h in sets], "digest": [_digest(h) for h in sets],
-                "start": [h[: len(h) // 5 + max(1, len(h) // 10)].view(np.int64) for h in sets],
+                "start": [h[: len(h) // 5 + max(1, len(h) // 20)].view(np.int64) for h in sets],
             })
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return texts.mapInPandas(measure, "id long, n_shingles long, digest binary, start array<long>")
+    found = texts.mapInPandas(measure, "id long, n_shingles long, digest binary, start array<long>")
+    return found.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared(nodes: DataFrame) -> DataFrame:
+def _shared(described: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nodes with enough shingles in common with others to have a partner at four fifths or more.
 
-    Linked sets lack at most a fifth of their shingles in each other. The first tenth of what they share, in
-    the order of the hashes, is thus among the first three tenths of both.
+    Linked sets lack at most a fifth of their shingles in each other. The first twentieth of what they
+    share, in the order of the hashes, is thus within the first quarter of both.
     """
-    starts = nodes.select("node", "n_shingles", F.explode("start").alias("shingle"))
-    common = starts.groupBy("shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("shingle")
-    found = starts.join(common, "shingle").groupBy("node", "n_shingles").agg(F.count(F.lit(1)).alias("found"))
-    return found.where(F.col("found") >= F.greatest(F.lit(1), F.floor(F.col("n_shingles") * 0.08))).select("node")
+    starts = described.select("node", F.xxhash64("digest").alias("set"), F.explode("start").alias("shingle"))
+    common = starts.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x <> y").select("shingle")
+    found = starts.select("node", "shingle").join(common, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("found"))
+    return nodes.join(found, "node").where(F.col("found") >= F.greatest(F.lit(1), F.floor(F.col("n_shingles") * 0.04))).drop("found")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int, key: str, text: str) -> DataFrame:
@@ -195,14 +192,14 @@ def group_by_overlap(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     if percent < 80:
         raise ValueError("the search for partners holds from 80 percent on")
     described = stored(_described(docs, size, key, text), "described")
-    nodes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "start")])
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    shared = stored(nodes.drop("start").join(_shared(nodes), "node"), "shared")
+    nodes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"))
+    nodes = stored(nodes, "nodes")
+    shared = stored(_shared(described, nodes), "shared")
     labels = components(_links(stored(_full_sets(docs, shared, size, key, text), "sets"), percent))
     grouped = nodes.select("digest", "id", "node").join(labels.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
     found = grouped.join(smallest, "component").select("digest", "component_id")
-    return described.drop("start").join(found, "digest", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    return described.drop("start", "node").join(found, "digest", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
