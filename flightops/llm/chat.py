@@ -24,11 +24,11 @@ MARKER = re.compile(r"^\s*(?:#{1,4}\s*|\*\*|[<\[(]\|?\s*)?([^\W\d_]{1,12})(?:\s?
 
 
 def marker(line: str) -> tuple[str, str]:
-    """The line's speaker label in lower case, or nothing, and the rest of the line."""
+    """The line's speaker label with its sign, in lower case, or nothing, and the rest of the line."""
     found = MARKER.match(line)
     if not found or not (found[2] or line.lstrip()[:1] in "#<[(*"):
         return "", line
-    return found[1].lower(), line[found.end() :]
+    return found[1].lower() + found[2], line[found.end() :]
 
 
 def features(lines: list[str]) -> list[tuple[str, str]]:
@@ -50,6 +50,12 @@ class SpeakerModel:
     labels: tuple[dict[str, float], ...]
     places: tuple[dict[str, float], ...]
 
+    def said(self, line: str, role: int) -> str:
+        """The line without its label, if that is one by which this role is known to begin; else the whole line."""
+        label, rest = marker(line)
+        begins = self.labels[2 * role].get(label)
+        return rest if begins is not None and all(begins > self.labels[s][label] for s in (1, 3, 5)) else line
+
     def roles(self, lines: list[str]) -> list[int]:
         """The likeliest states of all lines together."""
         scores, back = None, []
@@ -112,13 +118,16 @@ def learn_speakers(transcripts: DataFrame, text: str = "transcript", states: str
 
 
 def turns(transcript: str | None, model: SpeakerModel) -> list[tuple[str, str]]:
-    """Role and text of each turn; markers and blank lines around a turn are left out."""
+    """Role and text of each turn; speakers' labels and blank lines around a turn are left out.
+
+    Words that only look like a label, as in "Well - maybe", stay.
+    """
     lines = (transcript or "").split("\n") if (transcript or "").strip() else []
     found: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, model.roles(lines)):
         role = ROLES[state // 2]
         if state % 2 == 0 or not found or found[-1][0] != role:
-            found.append((role, [marker(line)[1]]))
+            found.append((role, [model.said(line, state // 2)]))
         else:
             found[-1][1].append(line)
     return [(role, body) for role, body in ((r, "\n".join(b).strip()) for r, b in found) if body]
