@@ -204,7 +204,7 @@ def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_feed(spark, folder, "airport_list")
     raw = read_feed(spark, folder, "ontime_reporting")
     airlines = star.build_airlines(carriers)
-    airports = star.build_airports(listing, read_feed(spark, folder, "airport_coords"))
+    ids = listing.where(F.col("ORIGIN_AIRPORT_ID").isNotNull()).select(F.col("ORIGIN_AIRPORT_ID").alias("origin_airport_id")).distinct()
     c = carriers.agg(
         F.count_if(F.col("OP_UNIQUE_CARRIER").isNull() | F.col("CARRIER_NAME").isNull()).alias("carrier_null_key"))
     dup_c = carriers.where(F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("CARRIER_NAME").isNotNull()).groupBy(
@@ -214,7 +214,6 @@ def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("count") > 1).alias("airport_duplicate_key"))
     carrier_ok = star.checked_broadcast(airlines.select(F.col("op_unique_carrier").alias("_c"),
                                                         F.lit(True).alias("_c_ok")))
-    ids = airports.select("origin_airport_id")
     origin_ok = star.checked_broadcast(ids.select(F.col("origin_airport_id").alias("_o"), F.lit(True).alias("_o_ok")))
     dest_ok = star.checked_broadcast(ids.select(F.col("origin_airport_id").alias("_d"), F.lit(True).alias("_d_ok")))
     keyed = F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col(
