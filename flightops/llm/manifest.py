@@ -103,15 +103,21 @@ def _in_blocks(nodes: DataFrame, fanout: int, carried: tuple[str, ...] = ()) ->
     )
 
 
-def _ways(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Per node of ``group``, ``position``, ``total`` and ``digest``: its ``way`` to the group's ``root``."""
-    if nodes.where("total > 1").isEmpty():
-        return nodes.select("group", "position", F.array().cast(WAY).alias("way"), F.col("digest").alias("root"))
+def _parents(blocks: DataFrame, fanout: int) -> DataFrame:
+    """The blocks as nodes of the level above them."""
 
     @F.pandas_udf("string")
     def top(digests: pd.Series, levels: pd.Series) -> pd.Series:
         return pd.Series([Subtree(list(d), fanout, None if pd.isna(n) else int(n)).root for d, n in zip(digests, levels)])
 
+    return stored(blocks.select("group", F.col("block").alias("position"), "total", top("nodes.digest", "levels").alias("digest")), "parents")
+
+
+def _ways(nodes: DataFrame, fanout: int) -> DataFrame:
+    """Per node of ``group``, ``position``, ``total`` and ``digest``: its ``way`` to the group's ``root``."""
+    if nodes.where("total > 1").isEmpty():
+        return nodes.select("group", "position", F.array().cast(WAY).alias("way"), F.col("digest").alias("root"))
+
     @F.pandas_udf(f"array<{WAY}>")
     def steps(digests: pd.Series, levels: pd.Series) -> pd.Series:
         out = []
@@ -121,8 +127,7 @@ def _ways(nodes: DataFrame, fanout: int) -> DataFrame:
         return pd.Series(out)
 
     blocks = stored(_in_blocks(nodes, fanout), "blocks")
-    parents = stored(blocks.select("group", F.col("block").alias("position"), "total", top("nodes.digest", "levels").alias("digest")), "parents")
-    above = _ways(parents, fanout).toDF("_group", "_block", "above", "root")
+    above = _ways(_parents(blocks, fanout), fanout).toDF("_group", "_block", "above", "root")
     inside = blocks.select("group", "block", F.explode(F.arrays_zip(F.col("nodes.position").alias("position"), steps("nodes.digest", "levels").alias("way"))).alias("n"))
     met = inside.join(above, F.col("group").eqNullSafe(F.col("_group")) & (F.col("block") == F.col("_block")))
     return met.select("group", "n.position", F.concat("n.way", "above").alias("way"), "root")
@@ -143,10 +148,6 @@ def check_manifest(records: DataFrame, key: str, group: str, leaf: str = "leaf",
     rows = stored(records.select(F.col(key).alias("key"), F.col(group).alias("group"), F.col(leaf).alias("digest"), F.col(found).alias("found")), "leaves")
     leaves = numbered(rows, ["group"], ["key", "digest", "found"], "sorted-leaves")
 
-    @F.pandas_udf("string")
-    def top(digests: pd.Series, levels: pd.Series) -> pd.Series:
-        return pd.Series([Subtree(list(d), fanout, None if pd.isna(n) else int(n)).root for d, n in zip(digests, levels)])
-
     @F.pandas_udf("array<struct<proof:string,folded:string>>")
     def checked(digests: pd.Series, others: pd.Series, levels: pd.Series, ways: pd.Series) -> pd.Series:
         out = []
@@ -162,8 +163,7 @@ def check_manifest(records: DataFrame, key: str, group: str, leaf: str = "leaf",
         return pd.Series(out)
 
     blocks = stored(_in_blocks(leaves, fanout, ("key", "found")), "leaf-blocks")
-    parents = stored(blocks.select("group", F.col("block").alias("position"), "total", top("nodes.digest", "levels").alias("digest")), "parents")
-    inside = stored(_ways(parents, fanout), "ways")
+    inside = stored(_ways(_parents(blocks, fanout), fanout), "ways")
     subroots = stored(inside.where("position = 0").select("group", F.col("root").alias("digest")), "subroots")
     ordered = numbered(subroots.withColumn("all", F.lit(0)), ["all"], ["group"], "sorted-subroots")
     across = _ways(ordered.select(F.lit(0).alias("group"), "position", "total", "digest"), fanout)
