@@ -16,6 +16,9 @@ from flightops.functions.scalars import div0, month_name, pearson, percent
 from flightops.operators.star import checked_broadcast, reason_values_sql, with_star_sql
 
 
+_CAUSE_MINUTES = [f"{cause.lower()}_minutes" for cause, _ in M.CAUSE_COLUMNS]
+
+
 def _named(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     names = checked_broadcast(airlines.select("op_unique_carrier", "carrier_name"))
     return flights.join(names, "op_unique_carrier", "inner")
@@ -308,11 +311,32 @@ def late_day_buildup(flights: DataFrame, base_block: str = "0600-0659") -> DataF
 
 def measures_by_airline_month(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """The twenty dashboard measures for every airline name and month."""
-    names = ["total_flights", "cancelled_flights", "cancellation_rate", "delayed_flights", "delay_rate",
-             "on_time_flights", "otp", "avg_dep_delay", "avg_arr_delay", "carrier_minutes", "weather_minutes",
-             "nas_minutes", "security_minutes", "late_aircraft_minutes", "total_delay_minutes",
-             "carrier_share", "weather_share", "nas_share", "security_share", "late_aircraft_share"]
-    return measures(_named(flights, airlines), names, ["carrier_name", "month"]).orderBy("carrier_name", "month")
+    return measures(_named(flights, airlines), list(M.MEASURES), ["carrier_name", "month"]).orderBy("carrier_name", "month")
+
+
+def cross_filter_cube(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """The twenty measures for every selection of airline name, origin airport and month; NULL marks an open one.
+
+    Flights are first summed up per airline, airport and month, so that only these sums are multiplied by
+    the eight kinds of selection. Ratios and means are taken last, from each selection's own sums.
+    """
+    keys = ["carrier_name", "origin_airport_id", "month"]
+    means = {"avg_dep_delay": "dep_delay_new", "avg_arr_delay": "arr_delay_new"}
+    sums = ["total_flights", "cancelled_flights", "delayed_flights", "on_time_flights", *_CAUSE_MINUTES]
+    fine = _named(flights, airlines).groupBy(*keys).agg(
+        *M.measure_columns(sums), M.operated_flights().alias("_operated"),
+        *[f(c).alias(f"_{name}_{part}") for name, c in means.items() for part, f in (("sum", F.sum), ("n", F.count))])
+    cube = fine.cube(*keys).agg(*[F.sum(c).alias(c) for c in fine.columns if c not in keys])
+    total = sum((F.coalesce(c, F.lit(0.0)) for c in _CAUSE_MINUTES), F.lit(0.0))
+    derived = {
+        "cancellation_rate": div0("cancelled_flights", "total_flights"),
+        "delay_rate": div0("delayed_flights", "_operated"),
+        "otp": div0("on_time_flights", "_operated"),
+        **{name: F.try_divide(f"_{name}_sum", f"_{name}_n") for name in means},
+        "total_delay_minutes": total,
+        **{c.replace("_minutes", "_share"): div0(F.coalesce(c, F.lit(0.0)), total) for c in _CAUSE_MINUTES},
+    }
+    return cube.select(*keys, *[derived.get(name, F.col(name)).alias(name) for name in M.MEASURES])
 
 
 def calendar_dimension(flights: DataFrame) -> DataFrame:
@@ -697,9 +721,12 @@ VOLUME_VS_DELAY_SQL = with_star_sql(f"""
 SELECT p.*, c.volume_delay_corr, c.volume_rate_corr FROM per_airport p, corr c
 """)
 
-MEASURES_BY_AIRLINE_MONTH_SQL = with_star_sql(f"""
+
+def _all_measures_sql(keys: str, grouping: str) -> str:
+    """All twenty measures by ``keys`` under a ``GROUP BY`` clause."""
+    return with_star_sql(f"""
 , m AS (
-  SELECT carrier_name, month, count(*) AS total_flights,
+  SELECT {keys}, count(*) AS total_flights,
          CAST(sum(coalesce(cancelled, 0)) AS BIGINT) AS cancelled_flights,
          count(*) FILTER (WHERE {_OPERATED}) AS operated,
          count(*) FILTER (WHERE {_OPERATED} AND dep_del15 = 1) AS delayed_flights,
@@ -709,14 +736,14 @@ MEASURES_BY_AIRLINE_MONTH_SQL = with_star_sql(f"""
          sum(nas_delay) AS nas_minutes, sum(security_delay) AS security_minutes,
          sum(late_aircraft_delay) AS late_aircraft_minutes
   FROM flights JOIN airlines USING (op_unique_carrier)
-  GROUP BY carrier_name, month
+  GROUP BY {grouping}
 )
 , t AS (
   SELECT *, coalesce(carrier_minutes, 0) + coalesce(weather_minutes, 0) + coalesce(nas_minutes, 0)
             + coalesce(security_minutes, 0) + coalesce(late_aircraft_minutes, 0) AS total_delay_minutes
   FROM m
 )
-SELECT carrier_name, month, total_flights, cancelled_flights,
+SELECT {keys}, total_flights, cancelled_flights,
        coalesce(cancelled_flights * 1.0 / nullif(total_flights, 0), 0.0) AS cancellation_rate,
        delayed_flights, coalesce(delayed_flights * 1.0 / nullif(operated, 0), 0.0) AS delay_rate,
        on_time_flights, coalesce(on_time_flights * 1.0 / nullif(operated, 0), 0.0) AS otp,
@@ -730,6 +757,11 @@ SELECT carrier_name, month, total_flights, cancelled_flights,
 FROM t
 """)
 
+
+MEASURES_BY_AIRLINE_MONTH_SQL = _all_measures_sql("carrier_name, month", "carrier_name, month")
+
+CROSS_FILTER_CUBE_SQL = _all_measures_sql("carrier_name, origin_airport_id, month", "CUBE (carrier_name, origin_airport_id, month)")
+
 ROUTE_DELAY_TREND_SQL = with_star_sql(f"""
 SELECT origin, dest, month, count(*) AS total_flights, {_DELAY_RATE_SQL} AS delay_rate,
        avg(dep_delay_new) AS avg_dep_delay

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.operators import comparisons
 from flightops.operators import dashboards as D
 from flightops.operators import star as star_ops
 from flightops.plans.star_inputs import star_from_feeds
@@ -161,3 +162,17 @@ def cancellation_by_weather_band(spark: SparkSession, folder: str) -> DataFrame:
 def departure_buffer_plan(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from_feeds(spark, folder)
     return D.departure_buffer_plan(s.flights, s.airports)
+
+
+def airline_vs_peers(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_feeds(spark, folder)
+    return comparisons.airline_vs_peers(s.flights, s.airlines)
+
+
+def missed_goal_spells(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_feeds(spark, folder)
+    return comparisons.missed_goal_spells(s.flights, s.airports)
+
+
+def route_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.route_consolidation(star_from_feeds(spark, folder).flights, read_feed(spark, folder, "aircraft"))

@@ -133,6 +133,19 @@ def publish_dashboard(spark: SparkSession, folder: str, at_once: int = 4) -> Dat
     return spark.createDataFrame(counts, "page int, dataset string, row_count bigint")
 
 
+def cross_filter_cube(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Write the measures of every selection of airline, airport and month for the dashboard, in place of the earlier ones.
+
+    Map, list and charts then filter each other by looking up rows. Returns the table as written.
+    """
+    base = base or f"{job_root(spark, folder)}/selections"
+    s = star_from_feeds(spark, folder)
+    version = versions.new_version(spark, base)
+    folders = versions.write_version(D.cross_filter_cube(s.flights, s.airlines), base, "measures", version)
+    versions.switch(spark, base, version, {"measures": folders})
+    return versions.read_current(spark, base, "measures")
+
+
 def import_csv_feeds(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Load the star tables from headed CSV files, ``<folder>/<feed>/*.csv``, and return the written flights.
 
