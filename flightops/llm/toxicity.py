@@ -1,10 +1,10 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-Five word transducers rewrite a text as a tape of roles: insult, threat, target, negation and
-reported speech; everything else is neutral. A second transducer reads the tape clause by clause
-and names the pattern that each clause matches. Only clauses with an insult or a threat match. The
-score is a logistic function of the weighted patterns, so that "you are a ..." and "he denied that
-anyone is a ..." can count differently.
+A lexicon gives each word of a clause a role: insult, threat, target, negation, reported speech or neutral.
+Five transducers, composed into one, read these roles. Reported speech and negation soften the attacks
+that follow them, a target anywhere in the clause aims them, and the insult and threat transducers weigh
+each pattern. The best path names the clause's strongest insult and threat, so that "you are a ..." and
+"he denied that anyone is a ..." count differently. A text's score is a logistic function of its patterns.
 
 The closed word classes are listed here. Insult stems and pattern weights are learned from labelled
 documents.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm.common import fold, read_table, stored
+from flightops.llm.transducers import Transducer, best_path, compose, state
 
 # Second-person and third-person targets in English, German, French and Spanish.
 TARGETS = frozenset(
@@ -45,8 +46,15 @@ THREATS = frozenset(
     "kill killing murder hurt stab shoot strangle destroy töten umbringen erschießen verprügeln tuer tuerai frapper "
     "égorger matar mataré golpear apuñalar".split()
 )
-PATTERNS = ("insult", "aimed insult", "denied insult", "reported insult", "threat", "aimed threat", "softened threat")
-MATCH = re.compile(r"[^|]*[IH][^|]*")
+# Roles of words, and the patterns that the transducers make of an insult I and a threat H.
+ROLES = ".TNRIH"
+PATTERNS = {"I": "insult", "A": "aimed insult", "D": "denied insult", "Q": "reported insult",
+            "H": "threat", "K": "aimed threat", "S": "softened threat"}
+SYMBOLS = ROLES + "ADQKS"
+SCOPE = 3  # words after a negation that it denies
+FIRST_WEIGHTS = (2.0, 3.0, 1.0, 0.0, 2.0, 3.0, 1.0)  # order of the patterns before any are learned
+PASSES = 2
+NEUTRAL = re.compile(r"\.{%d,}" % (SCOPE + 1))
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 SHORTEST, LONGEST = 3, 12
 MEMO = 100_000
@@ -60,7 +68,7 @@ class ToxicityGrammar:
 
 
 class Roles(dict):
-    """The composed word transducers: a word's role letter, then ``|`` where it ends a clause."""
+    """The lexicon: a word's role letter, then ``|`` where it ends a clause."""
 
     def __init__(self, stems: tuple[str, ...]):
         super().__init__()
@@ -79,24 +87,69 @@ class Roles(dict):
         return out
 
 
-def clause_pattern(roles: str) -> int:
-    """Number of the pattern in ``PATTERNS`` that a clause with an insult or threat matches."""
-    key = re.search("[IH]", roles)
-    before = roles[: key.start()]
-    aimed = "T" in roles
-    if key[0] == "I":
-        return 3 if "R" in before else 2 if "N" in before[-3:] else 1 if aimed else 0
-    return 6 if "R" in before or "N" in before[-3:] else 5 if aimed else 4
+def reported_speech() -> Transducer:
+    """Attacks after a word of reporting are somebody else's."""
+    opening = {"R": [(".", 0.0, 1)]}
+    return Transducer((state(SYMBOLS, 0, opening), state(SYMBOLS, 1, {**opening, "I": [("Q", 0.0, 1)], "H": [("S", 0.0, 1)]})), frozenset({0, 1}))
 
 
-def pattern_counts(text: str | None, roles: Roles) -> list[float]:
-    """Dampened number of clauses of each pattern in the whole text."""
-    counts = [0] * len(PATTERNS)
+def negation() -> Transducer:
+    """Attacks within a few words after a negation are denied; the state counts the words still in reach."""
+    states = []
+    for left in range(SCOPE + 1):
+        after = max(left - 1, 0)
+        denied = {"I": [("D", 0.0, after)], "H": [("S", 0.0, after)]} if left else {}
+        states.append(state(SYMBOLS, after, {"N": [(".", 0.0, SCOPE)], **denied}))
+    return Transducer(tuple(states), frozenset(range(SCOPE + 1)))
+
+
+def target() -> Transducer:
+    """Attacks are aimed if the clause has a target, before or after them.
+
+    The first word decides for a reading with a target (states 1 and 2) or without (3). Only the reading that
+    proves right can end.
+    """
+    aimed = lambda n: state(SYMBOLS, n, {"I": [("A", 0.0, n)], "H": [("K", 0.0, n)], "T": [(".", 0.0, 2)]})
+    free = state(SYMBOLS, 3, {"T": []})
+    start = {c: aimed(1)[c] + free[c] for c in SYMBOLS}
+    return Transducer((start, aimed(1), aimed(2), free), frozenset({0, 2, 3}))
+
+
+def strongest(patterns: str, weights: dict[str, float]) -> Transducer:
+    """Keeps exactly one of a clause's attacks with these patterns, if it has any, at the pattern's weight."""
+    choose = {c: [(".", 0.0, 1), (c, weights[c], 2)] for c in patterns}
+    return Transducer((state(SYMBOLS, 0, choose), state(SYMBOLS, 1, choose), state(SYMBOLS, 2, {c: [(".", 0.0, 2)] for c in patterns})), frozenset({0, 2}))
+
+
+class Clauses(dict):
+    """The composed grammar: the patterns on the best path of a clause, remembered by the clause's roles."""
+
+    def __init__(self, weights: tuple[float, ...]):
+        super().__init__()
+        by_pattern = dict(zip(PATTERNS, weights))
+        self.grammar = reported_speech()
+        for part in (negation(), target(), strongest("IADQ", by_pattern), strongest("HKS", by_pattern)):
+            self.grammar = compose(self.grammar, part)
+
+    def __missing__(self, clause: str) -> str:
+        found = best_path(self.grammar, clause, silent=".")
+        if len(self) >= MEMO:
+            self.clear()
+        if len(clause) <= 100:
+            self[clause] = found
+        return found
+
+
+def pattern_counts(text: str | None, roles: Roles, clauses: Clauses) -> list[float]:
+    """Dampened number of clauses with each pattern in the whole text."""
+    found: Counter[str] = Counter()
     tape = "".join(map(roles.__getitem__, (text or "").split()))
     if "I" in tape or "H" in tape:
-        for clause in MATCH.finditer(tape):
-            counts[clause_pattern(clause[0])] += 1
-    return [math.log2(1 + n) for n in counts]
+        # Neutral words beyond the reach of a negation change nothing.
+        for clause in NEUTRAL.sub("." * SCOPE, tape).split("|"):
+            if "I" in clause or "H" in clause:
+                found.update(clauses[clause])
+    return [math.log2(1 + found[p]) for p in PATTERNS]
 
 
 def _stem_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,20 +252,26 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     size = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     stems = learn_stems(labelled, size.get(1, 0), size.get(0, 0))
 
+    weights, bias = FIRST_WEIGHTS, -3.0
+    for _ in range(PASSES):  # the best paths follow from the weights, and these from the best paths
+        rows = labelled.mapInPandas(_features(stems, weights), "toxic int, counts array<double>").groupBy("toxic", "counts").count().collect()
+        if not rows:
+            return ToxicityGrammar((), (0.0,) * len(PATTERNS), bias)
+        repeat = [r["count"] for r in rows]
+        x = np.repeat(np.array([r.counts for r in rows], dtype=float), repeat, axis=0)
+        y = np.repeat(np.array([r.toxic for r in rows], dtype=float), repeat)
+        fitted, bias = _fit_weights(x, np.clip(y, 0.001, 0.999))
+        weights = tuple(map(float, fitted))
+    return ToxicityGrammar(stems, weights, bias)
+
+
+def _features(stems: tuple[str, ...], weights: tuple[float, ...]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        roles = Roles(stems)
+        roles, clauses = Roles(stems), Clauses(weights)
         for frame in frames:
-            rows = [pattern_counts(text, roles) for text in frame["text"]]
-            yield pd.DataFrame({"toxic": frame["toxic"], "counts": rows})
+            yield pd.DataFrame({"toxic": frame["toxic"], "counts": [pattern_counts(text, roles, clauses) for text in frame["text"]]})
 
-    rows = labelled.mapInPandas(features, "toxic int, counts array<double>").groupBy("toxic", "counts").count().collect()
-    if not rows:
-        return ToxicityGrammar((), (0.0,) * len(PATTERNS), -3.0)
-    repeat = [r["count"] for r in rows]
-    x = np.repeat(np.array([r.counts for r in rows], dtype=float), repeat, axis=0)
-    y = np.repeat(np.array([r.toxic for r in rows], dtype=float), repeat)
-    weights, bias = _fit_weights(x, np.clip(y, 0.001, 0.999))
-    return ToxicityGrammar(stems, tuple(map(float, weights)), bias)
+    return features
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -224,9 +283,9 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, text: str = "text"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        roles = Roles(grammar.stems)
+        roles, clauses = Roles(grammar.stems), Clauses(grammar.weights)
         for texts in batches:
-            sums = (grammar.bias + math.sumprod(grammar.weights, pattern_counts(t, roles)) for t in texts)
+            sums = (grammar.bias + math.sumprod(grammar.weights, pattern_counts(t, roles, clauses)) for t in texts)
             yield pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums], dtype="float64")
 
     return docs.withColumn(into, score(F.col(text)))
