@@ -2,16 +2,16 @@
 
 The plan depends only on how many pieces there are of each length, at most one number per length, so
 it is made on the driver whatever the size of the corpus. It is a branch-and-bound over bin
-completions: the largest piece left is put together with each of its fullest fillings in turn, a
-filling is used for as many sequences as the pieces allow, and a branch ends when its waste shows that
-it cannot beat the best plan so far. Best fit gives the first plan to beat. Spark then gives every
+completions: the largest piece left is put together with undominated fillings in turn, and a branch
+ends when its waste shows that it cannot beat the best plan so far. Best fit gives the first plan to beat. Spark then gives every
 piece its place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import random
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -24,93 +24,156 @@ from flightops.llm.tokens import OUTPUT_BYTES, BytePairs, RankEncoder, blocks, t
 # A filling as pairs of a length and how many pieces of it; a step of a plan repeats one filling.
 Filling = tuple[tuple[int, int], ...]
 Plan = list[tuple[Filling, int]]
+T = TypeVar("T")
 
 
-def fullest_fillings(counts: dict[int, int], room: int) -> Iterator[Filling]:
-    """Fillings of ``room`` from the pieces left, fullest first.
-
-    Of equally full ones only that with the largest pieces comes: the others are dominated, as smaller
-    pieces are easier to place later.
-    """
-    lengths = sorted((n for n in counts if n <= room), reverse=True)
-    mask = (1 << (room + 1)) - 1
-    sums = [1]  # bit s is set if pieces from this length downwards can add up to s
-    for n in reversed(lengths):
+def _reachable(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:
+    """For each number of ``lengths`` taken into use, a bit per sum up to ``room`` that their pieces can add up to."""
+    sums, mask = [1], (1 << (room + 1)) - 1
+    for n in lengths:
         total, left, step = sums[-1], min(counts[n], room // n), 1
         while left > 0:
             take = min(step, left)
             total |= (total << (take * n)) & mask
             left, step = left - take, step * 2
         sums.append(total)
-    sums.reverse()
-    for full in range(room, -1, -1):
-        if not sums[0] >> full & 1:
-            continue
-        filling, rest = [], full
-        for i, n in enumerate(lengths):
-            if not rest:
-                break
-            k = next(k for k in range(min(counts[n], rest // n), -1, -1) if sums[i + 1] >> (rest - k * n) & 1)
-            if k:
-                filling.append((n, k))
-                rest -= k * n
-        yield tuple(filling)
+    return sums
 
 
 def best_fit_filling(counts: dict[int, int], room: int) -> Filling:
     """The largest piece that fits, again and again."""
     filling = []
-    for n in sorted(counts, reverse=True):
+    for n in sorted((n for n in counts if n <= room), reverse=True):
         if k := min(counts[n], room // n):
             filling.append((n, k))
             room -= n * k
     return tuple(filling)
 
 
-def _use(counts: dict[int, int], largest: int, filling: Filling) -> tuple[Filling, int, dict[int, int]]:
-    """Put ``filling`` around the largest piece in as many sequences as there are pieces for."""
-    need = dict(filling)
+def fullest_filling(counts: dict[int, int], room: int, even: bool) -> Filling:
+    """A filling that leaves the least room: with the largest piece possible, or the largest smallest piece if ``even``."""
+    lengths = sorted((n for n in counts if n <= room), reverse=not even)
+    # Sums of the pieces that are still to come after each length.
+    sums = _reachable(counts, lengths[::-1], room)[::-1]
+    filling, rest = [], sums[0].bit_length() - 1
+    for i, n in enumerate(lengths):
+        if not rest:
+            break
+        most = min(counts[n], rest // n)
+        if even and sums[i + 1] >> rest & 1:
+            continue
+        k = next(k for k in (range(1, most + 1) if even else range(most, -1, -1)) if sums[i + 1] >> (rest - k * n) & 1)
+        if k:
+            filling.append((n, k))
+            rest -= k * n
+    return tuple(filling)
+
+
+def dominated(filling: Filling, counts: dict[int, int], room: int) -> bool:
+    """Whether one unused piece could replace some pieces of the filling that are together no larger.
+
+    Those pieces are then easier to place elsewhere than the one, so the filling need not be tried.
+    """
+    used, slack = dict(filling), room - sum(n * k for n, k in filling)
+    for x in (n for n, c in counts.items() if c > used.get(n, 0)):
+        smaller = {n: k for n, k in filling if n < x}
+        if _reachable(smaller, list(smaller), x)[-1] >> max(x - slack, 0):
+            return True
+    return False
+
+
+def undominated_fillings(counts: dict[int, int], room: int) -> Iterator[Filling]:
+    """Every filling that is not dominated, fullest first."""
+    lengths = sorted((n for n in counts if n <= room), reverse=True)
+    sums = _reachable(counts, lengths[::-1], room)[::-1]
+
+    def exactly(rest: int, i: int) -> Iterator[Filling]:
+        if not rest:
+            yield ()
+        elif sums[i] >> rest & 1:
+            n = lengths[i]
+            for k in range(min(counts[n], rest // n), -1, -1):
+                for more in exactly(rest - k * n, i + 1):
+                    yield ((n, k), *more) if k else more
+
+    for full in range(room, -1, -1):
+        yield from (f for f in exactly(full, 0) if not dominated(f, counts, room))
+
+
+def fewest_possible(counts: dict[int, int], capacity: int) -> int:
+    """No plan has fewer sequences: all tokens need room, and no two pieces over half a sequence share one."""
+    return max(-(-sum(n * c for n, c in counts.items()) // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
+
+
+def _use(counts: dict[int, int], filling: Filling, repeat: bool) -> tuple[Filling, int, dict[int, int]]:
+    """Put ``filling`` around the largest piece: once, or in as many sequences as there are pieces for."""
+    largest, need = max(counts), dict(filling)
     need[largest] = need.get(largest, 0) + 1
-    times = min(counts[n] // k for n, k in need.items())
+    times = min(counts[n] // k for n, k in need.items()) if repeat else 1
     left = {n: c - times * need.get(n, 0) for n, c in counts.items()}
     return tuple(sorted(need.items(), reverse=True)), times, {n: c for n, c in left.items() if c}
 
 
-def _without_largest(counts: dict[int, int], largest: int) -> dict[int, int]:
-    return {n: c - (n == largest) for n, c in counts.items() if c > (n == largest)}
+def _around_largest(fill: Callable[[dict[int, int], int], T], counts: dict[int, int], capacity: int) -> T:
+    largest = max(counts)
+    return fill({n: c - (n == largest) for n, c in counts.items() if c > (n == largest)}, capacity - largest)
+
 
+def _better_plan(
+    counts: dict[int, int], capacity: int, fewest: int, fillings: Callable[[dict[int, int], int], Iterator[Filling]], repeat: bool, steps: int
+) -> Plan | None:
+    """The first plan found with fewer than ``fewest`` sequences, if any within ``steps`` steps.
 
-def plan_sequences(counts: dict[int, int], capacity: int, width: int = 3, max_steps: int = 6000) -> Plan:
+    A branch ends at the first filling whose waste rules out such a plan, as those after it are no fuller.
+    """
+    path = [(counts, None, 0, _around_largest(fillings, counts, capacity))]
+    while path and steps:
+        left, _, used, untried = path[-1]
+        filling = next(untried, None)
+        steps -= 1
+        if filling is None:
+            path.pop()
+            continue
+        made, times, rest = _use(left, filling, repeat)
+        if used + times + fewest_possible(rest, capacity) >= fewest:
+            path.pop()
+        elif rest:
+            path.append((rest, (made, times), used + times, _around_largest(fillings, rest, capacity)))
+        else:
+            return [*(step for _, step, _, _ in path if step), (made, times)]
+    return None
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, dives: int = 24, steps: int = 2000) -> Plan:
     """Fillings, and how often to use each, that hold all pieces.
 
-    ``width`` alternatives are tried around each largest piece and the search ends after ``max_steps``
-    steps; the best plan found so far is whole in any case.
+    Best fit gives the first plan. Dives then repeat fillings as often as they can, each with its own mix
+    of three kinds that are never dominated: best fit, and the two fullest. At last all undominated fillings
+    are tried one sequence at a time. Each of these searches has ``steps`` steps at most, which is enough to
+    prove the fewest sequences for some dozen pieces. All of it ends as soon as a plan meets the lower bound.
     """
     best: Plan = []
-    left = dict(counts)
+    left = counts
     while left:
-        largest = max(left)
-        filling, times, left = _use(left, largest, best_fit_filling(_without_largest(left, largest), capacity - largest))
+        filling, times, left = _use(left, _around_largest(best_fit_filling, left, capacity), repeat=True)
         best.append((filling, times))
-    fewest = sum(times for _, times in best)
-    bound = -(-sum(n * c for n, c in counts.items()) // capacity)
-    steps = 0
-    # Each entry: pieces left, plan so far, sequences used, fillings still to try.
-    options = lambda left: islice(fullest_fillings(_without_largest(left, max(left)), capacity - max(left)), width)
-    path = [(dict(counts), None, 0, options(counts))] if counts else []
-    while path and fewest > bound and steps < max_steps:
-        left, _, used, fillings = path[-1]
-        filling = next(fillings, None)
-        if filling is None or used + -(-sum(n * c for n, c in left.items()) // capacity) >= fewest:
-            path.pop()
-            continue
-        steps += 1
-        made, times, rest = _use(left, max(left), filling)
-        if not rest:
-            if used + times < fewest:
-                fewest, best = used + times, [*(step for _, step, _, _ in path if step), (made, times)]
-            continue
-        path.append((rest, (made, times), used + times, options(rest)))
+    bound, used = fewest_possible(counts, capacity), lambda: sum(times for _, times in best)
+    for dive in range(dives):
+        if used() <= bound:
+            return best
+        draw = random.Random(dive)
+        loose, even = draw.random() ** 2, draw.random()
+
+        def mixed(left: dict[int, int], room: int) -> Iterator[Filling]:
+            first = draw.random() < even
+            if draw.random() < loose:
+                yield best_fit_filling(left, room)
+            yield fullest_filling(left, room, first)
+            yield fullest_filling(left, room, not first)
+
+        best = _better_plan(counts, capacity, used(), mixed, True, steps) or best
+    while used() > bound and (better := _better_plan(counts, capacity, used(), undominated_fillings, False, steps)):
+        best = better
     return best
 
 
