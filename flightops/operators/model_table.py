@@ -240,14 +240,22 @@ def exact_rank(df: DataFrame, u: str, partition: list[str] | None = None, bucket
     return joined.withColumn("_rank", F.col("_rn") + F.col("_off")).drop("_rb", "_rn", "_off")
 
 
-def seeded_draw(df: DataFrame, seed: int) -> Column:
-    """A number in [0, 1) per row that depends on the row and the seed alone, not on how the input is split.
+COPIES = 1_000_000  # identical rows that one task numbers
 
-    Identical rows draw by their number among themselves.
+
+def seeded_draw(df: DataFrame, seed: int, copies: int = COPIES) -> DataFrame:
+    """``df`` with ``_u``, a number in [0, 1) that depends on the row and the seed alone, not on how the input is split.
+
+    Identical rows draw by their number among themselves. They are counted first and numbered in blocks of
+    ``copies``, which spread over the tasks.
     """
-    row = F.xxhash64(*df.columns)
-    copy = F.row_number().over(Window.partitionBy(row).orderBy(row))
-    return F.shiftrightunsigned(F.xxhash64(row, copy, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_row", F.xxhash64(*df.columns))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(copies).cast("long"))))
+    last = F.least(F.col("_copies"), F.col("_first") + (copies - 1))
+    numbered = blocks.repartition("_row", "_first").withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))
+    # Numbers above the range of an integer start again; such copies draw alike, which changes no sample.
+    draw = F.xxhash64("_row", F.pmod("_copy", F.lit(1 << 31)).cast("int"), F.lit(seed))
+    return numbered.select(*df.columns, (F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))).alias("_u"))
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
@@ -259,7 +267,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     shuffle is about n rows, not the table.
     """
     columns = df.columns
-    drawn = df.withColumn("_u", seeded_draw(df, seed))
+    drawn = seeded_draw(df, seed)
     total = df.count()
     if total == 0 or n <= 0:
         return df.limit(0)
@@ -282,7 +290,7 @@ def stratified_split(df: DataFrame, fraction: float = 0.2, seed: int = 42, label
     ``floor(fraction * c + 0.5)`` of a class of c rows form the validation side.
     """
     columns = df.columns
-    drawn = labelled(df).withColumn("_u", seeded_draw(df, seed))
+    drawn = seeded_draw(labelled(df), seed)
     ranked = exact_rank(drawn, "_u", [label])
     quota = F.floor(F.col("_group_rows") * F.lit(fraction) + F.lit(0.5))
     return ranked.select(*columns, F.when(F.col("_rank") <= quota, F.lit("validation"))

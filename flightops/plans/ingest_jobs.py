@@ -1,91 +1,50 @@
-"""Ingest and publishing jobs: the star schema as tables, layouts, exports and checks.
+"""Ingest and reporting jobs: the star schema as tables, the report pack, exports and checks.
 
-Every job reads the raw feeds in ``folder`` and writes under
-:func:`flightops.plans.workspace.job_root` unless told otherwise. Writes go to
-a fresh folder per run; tables are (re)pointed at it only after every write
-has succeeded, so a failed run leaves the previous tables whole.
+The star tables are loaded into versioned folders, see :mod:`flightops.plans.publishing_jobs`: they change
+together once every write has succeeded, so a failed run leaves the previous tables whole.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators import reports, star
-from flightops.plans.star_inputs import star_from_feeds
+from flightops.plans.publishing_jobs import (
+    loaded_flights, loaded_star, publish_datasets, star_base, star_loaded_once, write_flights, write_star,
+)
+from flightops.plans.star_inputs import Star, star_from_feeds
 from flightops.plans.workspace import job_root
 from flightops.sources.feeds import read_feed, read_jdbc, write_jdbc
 
-log = logging.getLogger(__name__)
-
-STAR_TABLES = ("airlines", "airports", "delay_reasons", "flights")
-
-
-def _run_folder(base: str) -> str:
-    return f"{base}/run-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-
-def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four star tables planned from the raw feeds (flights with surrogate ids)."""
-    s = star_from_feeds(spark, folder, with_id=True)
+def star_tables(s: Star) -> dict[str, DataFrame]:
     return {"airlines": s.airlines, "airports": s.airports, "delay_reasons": s.reasons, "flights": s.flights}
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], base: str, database: str) -> DataFrame:
-    """Write every table to a fresh run folder, then create or replace the catalog tables.
-
-    Returns one row per table with the row count read back from the table.
-    Any failure raises before a catalog table is touched.
-    """
-    run = _run_folder(base)
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/catalog'")
-    for name in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=f"{run}/{name}", source="parquet")
-    counts = [(name, spark.table(f"{database}.{name}").count()) for name in tables]
-    for name, n in counts:
-        log.info("table %s.%s holds %d rows", database, name, n)
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate the four star tables from the raw feeds and report their row counts as read back."""
+    base = star_base(spark, folder)
+    write_star(spark, base, star_from_feeds(spark, folder, with_id=True))
+    counts = [(name, table.count()) for name, table in star_tables(loaded_star(spark, base)).items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def load_star_schema(spark: SparkSession, folder: str, database: str = "flightops") -> DataFrame:
-    """Recreate the four star tables from the raw feeds and report their row counts."""
-    return publish_tables(spark, star_tables(spark, folder), f"{job_root(spark, folder)}/star", database)
+def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned flights fact in place of the loaded one and return it as written."""
+    base = star_base(spark, folder)
+    write_flights(spark, base, star_from_feeds(spark, folder, with_id=True).flights)
+    return loaded_flights(spark, base)
 
 
-def ingest_flights(spark: SparkSession, folder: str, database: str = "flightops") -> DataFrame:
-    """Write the cleaned flights fact as the flights table and return the table as written."""
-    counts = publish_tables(spark, {"flights": star_tables(spark, folder)["flights"]},
-                            f"{job_root(spark, folder)}/star", database)
-    log.info("flights written: %d rows", counts.first()["row_count"])
-    return spark.table(f"{database}.flights")
+def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact in a folder per month, rows sorted for airport, carrier and flag access.
 
-
-FACT_SORT = ["origin_airport_id", "op_unique_carrier", "dep_del15", "cancelled"]
-
-
-def write_fact_layout(spark: SparkSession, folder: str, path: str | None = None,
-                      rows_per_file: int = 5_000_000) -> DataFrame:
-    """Write the fact partitioned by month, rows sorted for airport, carrier and flag access.
-
-    A range repartition on (month, sort keys) spreads even a hub airport over
-    several tasks; each task sorts its slice, so every file is ordered and
-    files of one month cover consecutive key ranges. Returns rows per month as
-    read back from the partitions.
+    Reports over the loaded tables read this layout. Returns rows per month as read back from the folders.
     """
-    flights = star_tables(spark, folder)["flights"]
-    target = path or f"{job_root(spark, folder)}/flights_by_month"
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid = flights.repartitionByRange(parts, "month", *FACT_SORT).sortWithinPartitions("month", *FACT_SORT)
-    laid.write.mode("overwrite").partitionBy("month").option("maxRecordsPerFile", rows_per_file).parquet(target)
-    back = spark.read.parquet(target)
-    return back.groupBy("month").agg(F.count(F.lit(1)).alias("row_count")).orderBy("month")
+    return ingest_flights(spark, folder).groupBy("month").agg(F.count(F.lit(1)).alias("row_count")).orderBy("month")
 
 
 REPORT_PACK = {
@@ -98,15 +57,15 @@ REPORT_PACK = {
 }
 
 
-def export_report_pack(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the workbook's six report tables under ``out`` and count what was written."""
-    s = star_from_feeds(spark, folder, with_id=True)
-    target = out or f"{job_root(spark, folder)}/report_pack"
-    counts = []
-    for name, build in REPORT_PACK.items():
-        build(s).write.mode("overwrite").parquet(f"{target}/{name}")
-        counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+def report_pack_base(spark: SparkSession, folder: str) -> str:
+    return f"{job_root(spark, folder)}/report_pack"
+
+
+def export_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the workbook's six report tables from the loaded star, all switched over together, and count them."""
+    loaded = star_loaded_once(spark, folder)
+    builds = {name: partial(build, loaded) for name, build in REPORT_PACK.items()}
+    return spark.createDataFrame(list(publish_datasets(spark, report_pack_base(spark, folder), builds).items()), "dataset string, row_count bigint")
 
 
 # In-process database used when no URL is given: an embedded in-memory Derby
@@ -122,7 +81,7 @@ def export_star_to_database(spark: SparkSession, folder: str, url: str = EMBEDDE
     row count read back from each database table.
     """
     counts = []
-    for name, df in star_tables(spark, folder).items():
+    for name, df in star_tables(star_loaded_once(spark, folder)).items():
         table = f"star_{name}"
         write_jdbc(df, url, table, properties, batch_size=batch_size)
         counts.append((name, read_jdbc(spark, url, table, properties).count()))
@@ -192,10 +151,10 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str | None
 
 def run_report_sql(spark: SparkSession, folder: str, text: str | None = None, template: str | None = None,
                    args: dict | None = None) -> DataFrame:
-    """Run SQL over the star tables planned from the feeds (default: the delayed-routes template)."""
+    """Run SQL over the loaded star tables (default: the delayed-routes template); a month filter reads only those months."""
     if text is None and template is None:
         template = "delayed_routes"
-    return run_sql(spark, star_tables(spark, folder), text, template, args)
+    return run_sql(spark, star_tables(star_loaded_once(spark, folder)), text, template, args)
 
 
 def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ The tables live under one base folder and always change together, see :mod:`flig
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,17 @@ from flightops.operators import reports, star
 from flightops.plans.star_inputs import Star, star_from_feeds
 from flightops.plans.workspace import job_root
 from flightops.sources import versions
-from flightops.sources.feeds import CSV_FEEDS, land_csv_feed, read_feed, read_landed_feed
+from flightops.sources.feeds import CSV_FEEDS, feed_stamp, land_csv_feed, read_feed, read_landed_feed
 
 FACT_SORT = ["origin_airport_id", "op_unique_carrier", "dep_del15", "cancelled"]
 
 
+FLIGHTS_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in star.FLIGHT_COLUMNS)
+
+
 def star_base(spark: SparkSession, folder: str) -> str:
-    return f"{job_root(spark, folder)}/loaded-star"
+    """Where the star tables loaded from these feeds lie; changed feeds are loaded anew, to another place."""
+    return f"{job_root(spark, folder)}/loaded-star/{feed_stamp(spark, folder, *CSV_FEEDS)}"
 
 
 def by_month(flights: DataFrame) -> DataFrame:
@@ -38,12 +44,31 @@ def write_star(spark: SparkSession, base: str, tables: Star) -> None:
     versions.switch(spark, base, version, folders)
 
 
+def write_flights(spark: SparkSession, base: str, flights: DataFrame) -> None:
+    """Replace the flights alone; the other tables stay as they are."""
+    version = versions.new_version(spark, base)
+    folders = versions.write_version(by_month(flights), base, "flights", version, by="month")
+    versions.switch(spark, base, version, {**versions.current(spark, base), "flights": folders})
+
+
+def loaded_flights(spark: SparkSession, base: str) -> DataFrame:
+    """The flights as last written; a filter on the month prunes their folders."""
+    folders = versions.current(spark, base)["flights"]
+    return versions.read_folders(spark, base, "flights", folders, FLIGHTS_SCHEMA).select(*[name for name, _ in star.FLIGHT_COLUMNS])
+
+
 def loaded_star(spark: SparkSession, base: str) -> Star:
-    """The star tables as last written; a filter on the month prunes the fact's folders."""
-    state = versions.current(spark, base)
-    read = lambda name: versions.read_folders(spark, base, name, state[name])
-    flights = read("flights").select(*[name for name, _ in star.FLIGHT_COLUMNS])
-    return Star(read("airlines"), read("airports"), None, flights, read("delay_reasons"))
+    """The star tables as last written."""
+    read = lambda name: versions.read_current(spark, base, name)
+    return Star(read("airlines"), read("airports"), None, loaded_flights(spark, base), read("delay_reasons"))
+
+
+def star_loaded_once(spark: SparkSession, folder: str) -> Star:
+    """The star tables of these feeds, loaded first if that has not been done."""
+    base = star_base(spark, folder)
+    if "airlines" not in versions.current(spark, base):
+        write_star(spark, base, star_from_feeds(spark, folder, with_id=True))
+    return loaded_star(spark, base)
 
 
 def _month_counts(flights: DataFrame, name: str) -> DataFrame:
@@ -60,7 +85,7 @@ def refresh_flight_months(spark: SparkSession, folder: str, delivery: DataFrame,
     """
     base = base or star_base(spark, folder)
     state = versions.current(spark, base)
-    before = loaded_star(spark, base).flights
+    before = loaded_flights(spark, base)
     feeds = star_from_feeds(spark, folder)
     fresh = star.ingest_flights(delivery.where(F.col("MONTH").isin(months)), feeds.airlines, feeds.airports, feeds.weather)
     taken = before.agg(F.coalesce(F.max("flight_id"), F.lit(-1)) + 1).first()[0]
@@ -70,7 +95,7 @@ def refresh_flight_months(spark: SparkSession, folder: str, delivery: DataFrame,
     kept = [f for f in state["flights"] if f.rsplit("/", 1)[-1] not in gone]
     added = versions.write_version(by_month(fresh), base, "flights", version, by="month")
     versions.switch(spark, base, version, {**state, "flights": kept + added})
-    counts = _month_counts(before, "rows_before").join(_month_counts(loaded_star(spark, base).flights, "rows_after"), "month", "full")
+    counts = _month_counts(before, "rows_before").join(_month_counts(loaded_flights(spark, base), "rows_after"), "month", "full")
     return counts.select("month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after")],
                          F.col("month").isin(months).alias("replaced")).orderBy("month")
 
@@ -115,21 +140,26 @@ def dashboard_base(spark: SparkSession, folder: str) -> str:
     return f"{job_root(spark, folder)}/dashboard"
 
 
-def publish_dashboard(spark: SparkSession, folder: str, at_once: int = 4) -> DataFrame:
+def publish_datasets(spark: SparkSession, base: str, builds: dict[str, Callable[[], DataFrame]], at_once: int = 4) -> dict[str, int]:
+    """Write datasets, up to ``at_once`` side by side, switch all over together, and count what can be read back."""
+    version = versions.new_version(spark, base)
+    with ThreadPoolExecutor(at_once) as pool:
+        written = pool.map(lambda name: versions.write_version(builds[name](), base, name, version), builds)
+        folders = dict(zip(builds, written))
+    versions.switch(spark, base, version, folders)
+    return {name: versions.read_current(spark, base, name).count() for name in builds}
+
+
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star tables once, write every page's datasets from them, and switch all over together.
 
-    Returns the rows of each dataset as read back. Up to ``at_once`` datasets are computed side by side.
+    Returns the rows of each dataset as read back.
     """
     write_star(spark, star_base(spark, folder), star_from_feeds(spark, folder, with_id=True))
     loaded, planes = loaded_star(spark, star_base(spark, folder)), read_feed(spark, folder, "aircraft")
-    base = dashboard_base(spark, folder)
-    version = versions.new_version(spark, base)
-    builds = {name: build for page in PAGES.values() for name, build in page.items()}
-    with ThreadPoolExecutor(at_once) as pool:
-        written = pool.map(lambda name: versions.write_version(builds[name](loaded, planes), base, name, version), builds)
-        folders = dict(zip(builds, written))
-    versions.switch(spark, base, version, folders)
-    counts = [(page, name, versions.read_current(spark, base, name).count()) for page, names in PAGES.items() for name in names]
+    builds = {name: partial(build, loaded, planes) for page in PAGES.values() for name, build in page.items()}
+    rows = publish_datasets(spark, dashboard_base(spark, folder), builds)
+    counts = [(page, name, rows[name]) for page, names in PAGES.items() for name in names]
     return spark.createDataFrame(counts, "page int, dataset string, row_count bigint")
 
 
@@ -152,9 +182,9 @@ def import_csv_feeds(spark: SparkSession, folder: str, base: str | None = None)
     Each feed is parsed once, by its declared types, into a landing folder. Lines that don't fit are
     kept there too, with their text, see :func:`flightops.sources.feeds.lines_set_aside`.
     """
-    base = base or star_base(spark, folder)
+    base = base or f"{job_root(spark, folder)}/loaded-star"
     landing = f"{base}/landing/version={versions.new_version(spark, base)}"
     for feed in CSV_FEEDS:
         land_csv_feed(spark, f"{folder}/{feed}", feed, landing)
     write_star(spark, base, star_from_feeds(spark, landing, with_id=True, read=read_landed_feed))
-    return loaded_star(spark, base).flights
+    return loaded_flights(spark, base)

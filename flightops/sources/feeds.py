@@ -149,9 +149,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(versions.current(spark, path))
 
 
-def feed_stamp(spark: SparkSession, folder: str, name: str) -> str:
-    """Changes whenever the files of a feed do, so that what was derived from them can be told from stale results."""
-    files = spark.read.format("binaryFile").load(feed_path(folder, name))
+def feed_stamp(spark: SparkSession, folder: str, *names: str) -> str:
+    """Changes whenever the files of these feeds do, so that what was derived from them can be told from stale results."""
+    files = spark.read.format("binaryFile").load([feed_path(folder, name) for name in names])
     stamp = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
     return f"{int(stamp or 0) % (1 << 64):016x}"
 

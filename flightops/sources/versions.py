@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STATE = "dataset string, folders array<string>"
+FILE_ROWS = 5_000_000  # rows in a file of a partitioned dataset, at most
 
 
 def _complete_states(spark: SparkSession, base: str) -> list[int]:
@@ -48,7 +49,7 @@ def write_version(frame: DataFrame, base: str, dataset: str, version: int, by: s
     if by is None:
         frame.write.parquet(folder)
         return [folder]
-    frame.write.partitionBy(by).parquet(folder)
+    frame.write.partitionBy(by).option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
     pattern = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{by}=*")
     found = pattern.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     return [f"{folder}/{f.getPath().getName()}" for f in found] or [folder]
@@ -59,5 +60,7 @@ def read_current(spark: SparkSession, base: str, dataset: str) -> DataFrame:
     return read_folders(spark, base, dataset, current(spark, base)[dataset])
 
 
-def read_folders(spark: SparkSession, base: str, dataset: str, folders: list[str]) -> DataFrame:
-    return spark.read.option("basePath", f"{base}/{dataset}").parquet(*folders).drop("version")
+def read_folders(spark: SparkSession, base: str, dataset: str, folders: list[str], schema: str | None = None) -> DataFrame:
+    """The rows in these folders; with a ``schema``, folders without files are an empty table."""
+    reader = spark.read.option("basePath", f"{base}/{dataset}")
+    return (reader.schema(schema) if schema else reader).parquet(*folders).drop("version")

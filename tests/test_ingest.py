@@ -1,11 +1,14 @@
-"""Raw-feed checks compared with their reference SQL in DuckDB."""
+"""Feed checks and row counts compared with their reference SQL, and what the loading jobs write."""
 
 import os
 
 import pytest
 from compare import assert_same_rows
+from pyspark.sql import functions as F
 
-from flightops.plans import ingest_jobs
+from flightops.plans import ingest_jobs, publishing_jobs, report_jobs
+from flightops.plans.star_inputs import star_from_feeds
+from flightops.sources import versions
 
 
 def test_feed_checks_match_sql(spark, mid_dir):
@@ -30,16 +33,52 @@ def test_published_row_counts(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir), mid_dir, sql)
 
 
-def test_fact_layout_round_trip(spark, mid_dir, scratch, capsys):
-    path = os.path.join(scratch, "fact-layout")
-    ingest_jobs.write_fact_layout(spark, mid_dir, path=path)
-    back = spark.read.parquet(path)
-    facts = ingest_jobs.star_tables(spark, mid_dir)["flights"]
+def test_fact_layout_round_trip(spark, mid_dir, capsys):
+    counts = ingest_jobs.write_fact_layout(spark, mid_dir)
+    back = publishing_jobs.loaded_flights(spark, publishing_jobs.star_base(spark, mid_dir))
+    facts = star_from_feeds(spark, mid_dir, with_id=True).flights
     cols = [c for c in facts.columns if c != "flight_id"]
-    assert back.count() == facts.count()
+    assert back.count() == facts.count() == counts.agg({"row_count": "sum"}).first()[0]
     assert back.select(*cols).exceptAll(facts.select(*cols)).count() == 0
     assert back.select("flight_id").distinct().count() == back.count()
     # A month filter reads only that month's folder.
     capsys.readouterr()
     back.where("month = 3").explain()
     assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+
+
+def test_report_pack_holds_the_reports(spark, mid_dir):
+    ingest_jobs.export_report_pack(spark, mid_dir)
+    base = ingest_jobs.report_pack_base(spark, mid_dir)
+    for name in ("kpi_summary", "airline_leaderboard", "airline_otp_total", "airport_delay_table", "monthly_trend", "flight_detail"):
+        written, want = versions.read_current(spark, base, name), getattr(report_jobs, name)(spark, mid_dir)
+        comparable = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes if c != "flight_id"])
+        assert written.columns == want.columns and written.count() == want.count()
+        assert comparable(written).exceptAll(comparable(want)).count() == 0
+
+
+def test_report_sql_reads_loaded_tables(spark, small_dir, capsys):
+    route = ingest_jobs.run_report_sql(spark, small_dir, template="delayed_routes", args={"min_volume": 1, "k": 5})
+    assert route.count() == 5
+    text = "SELECT count(*) AS n FROM flights WHERE month = :month"
+    found = ingest_jobs.run_report_sql(spark, small_dir, text, args={"month": 3})
+    assert found.first().n == star_from_feeds(spark, small_dir).flights.where("month = 3").count() > 0
+    capsys.readouterr()
+    found.explain()
+    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+    with pytest.raises(ValueError):
+        ingest_jobs.run_report_sql(spark, small_dir, " ")
+
+
+def test_halves_are_rounded_up_in_report_sql(spark):
+    """Made-up flights: 201 minutes over 200 flights are 1.005, and one cancellation in 32 is 3.125 percent."""
+    flights = spark.range(200).selectExpr("'AA' AS op_unique_carrier", "0 AS dep_del15", "0 AS cancelled", "IF(id = 0, 2D, 1D) AS dep_delay_new")
+    airlines = spark.sql("SELECT 'AA' AS op_unique_carrier, 'One' AS carrier_name")
+    row = ingest_jobs.run_sql(spark, {"flights": flights, "airlines": airlines}, template="airline_otp_ranking").first()
+    assert (row.total_flights, row.otp_pct, row.avg_dep_delay) == (200, 100.0, 1.01)
+
+
+def test_empty_flights_can_be_loaded(spark, small_dir, tmp_path):
+    tables = star_from_feeds(spark, small_dir, with_id=True)
+    publishing_jobs.write_flights(spark, str(tmp_path), tables.flights.where("false"))
+    assert publishing_jobs.loaded_flights(spark, str(tmp_path)).count() == 0

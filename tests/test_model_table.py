@@ -50,6 +50,12 @@ def test_sample_exact_draws_every_row_alike(spark):
     assert max(seen.values()) - min(seen.values()) < 30
 
 
+def test_identical_rows_draw_apart_in_any_blocks(spark):
+    df = spark.range(500).selectExpr("CAST(id % 3 = 0 AS INT) AS a", "CAST(NULL AS STRING) AS b")
+    draws = [sorted(map(tuple, mt.seeded_draw(df, 5, copies).select("a", "_u").collect())) for copies in (7, 1_000_000)]
+    assert draws[0] == draws[1] and len(set(draws[0])) == 500
+
+
 def test_exact_rank_many_ranges(spark):
     df = spark.range(5000).selectExpr("id", "rand(9) AS u")
     ranked = mt.exact_rank(df, "u", buckets=37).orderBy("u").collect()
