@@ -36,8 +36,8 @@ def parse_mixed_date(c: str | Column, formats=WEATHER_DATE_FORMATS) -> Column:
 def flight_date(year: int | Column, month: str | Column, day: str | Column) -> Column:
     """Date from its parts; an impossible combination yields NULL."""
     y = year if isinstance(year, Column) else F.lit(year)
-    text = F.format_string("%04d-%02d-%02d", y, col_(month), col_(day))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    midnight = F.try_make_timestamp_ntz(y, col_(month), col_(day), F.lit(0), F.lit(0), F.lit(0))
+    return midnight.cast("date")
 
 
 def prefixed_key(prefix: str, c: str | Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightops.functions.scalars import TIME_BLOCKS, div0, flight_status, month_name, percent, round_half_up
+from flightops.functions.scalars import TIME_BLOCKS, div0, flight_status, month_name, percent, prefixed_key, round_half_up
 from flightops.operators.star import checked_broadcast, reason_values_sql, with_star_sql
 
 
@@ -194,7 +194,7 @@ def cancellation_reasons(flights: DataFrame, reasons: DataFrame) -> DataFrame:
     with_total = per_code.withColumn("all_cancelled", F.sum("cancelled_sum").over(Window.partitionBy()))
     desc = checked_broadcast(reasons.select("reason_code", "reason_description"))
     coded = with_total.where(F.col("cancellation_code").isNotNull() & (F.col("cancellation_count") > 0))
-    joined = coded.join(desc, F.concat(F.lit("CANCEL_"), coded["cancellation_code"]) == desc["reason_code"])
+    joined = coded.join(desc, prefixed_key("CANCEL_", coded["cancellation_code"]) == desc["reason_code"])
     return joined.select(
         "cancellation_code", "reason_description", "cancellation_count",
         round_half_up(percent("cancellation_count", "all_cancelled"), 2).alias("share_pct"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightops.operators import comparisons
 from flightops.operators import dashboards as D
 from flightops.operators import star as star_ops
+from flightops.plans.publishing_jobs import star_loaded_once
 from flightops.plans.star_inputs import star_from_feeds
 from flightops.sources.feeds import read_feed
 
@@ -135,10 +136,13 @@ def busiest_city(flights: DataFrame, airports: DataFrame) -> str | None:
 
 
 def airport_drill_through(spark: SparkSession, folder: str, city: str | None = None, months=None) -> DataFrame:
-    """Flights departing from a city's airports in chosen months (default: busiest city, all months)."""
-    s = star_from_feeds(spark, folder, with_id=True)
+    """Flights departing from a city's airports in chosen months (default: busiest city, all months).
+
+    They come from the loaded tables, of which only the folders of these months are read.
+    """
+    s = star_loaded_once(spark, folder)
     if city is None:
-        city = busiest_city(star_from_feeds(spark, folder).flights, s.airports)
+        city = busiest_city(s.flights, s.airports)
     return star_ops.slice_facts(s.flights, s.airports, city, months)
 
 

@@ -78,13 +78,13 @@ def export_star_to_database(spark: SparkSession, folder: str, url: str = EMBEDDE
     """Copy the four star tables into a relational database in batches, replacing earlier rows.
 
     Each task inserts its partition in batches of ``batch_size``; returns the
-    row count read back from each database table.
+    row count of each database table, which the database works out itself.
     """
     counts = []
     for name, df in star_tables(star_loaded_once(spark, folder)).items():
         table = f"star_{name}"
         write_jdbc(df, url, table, properties, batch_size=batch_size)
-        counts.append((name, read_jdbc(spark, url, table, properties).count()))
+        counts.append((name, int(read_jdbc(spark, url, f"(SELECT count(*) AS n FROM {table}) counted", properties).first()[0])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

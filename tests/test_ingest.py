@@ -6,9 +6,11 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
-from flightops.plans import ingest_jobs, publishing_jobs, report_jobs
+from flightops.functions.scalars import flight_date
+from flightops.plans import dashboard_jobs, ingest_jobs, publishing_jobs, report_jobs
 from flightops.plans.star_inputs import star_from_feeds
 from flightops.sources import versions
+from flightops.sources.feeds import read_jdbc
 
 
 def test_feed_checks_match_sql(spark, mid_dir):
@@ -82,3 +84,32 @@ def test_empty_flights_can_be_loaded(spark, small_dir, tmp_path):
     tables = star_from_feeds(spark, small_dir, with_id=True)
     publishing_jobs.write_flights(spark, str(tmp_path), tables.flights.where("false"))
     assert publishing_jobs.loaded_flights(spark, str(tmp_path)).count() == 0
+
+
+def test_star_is_copied_to_a_database(spark, small_dir):
+    url = "jdbc:derby:memory:copied;create=true"
+    counts = {r.table_name: r.row_count for r in ingest_jobs.export_star_to_database(spark, small_dir, url).collect()}
+    loaded = ingest_jobs.star_tables(publishing_jobs.star_loaded_once(spark, small_dir))
+    assert counts == {name: table.count() for name, table in loaded.items()}
+    back = read_jdbc(spark, url, "star_flights").select("flight_id", "origin", "dep_delay_new", "flight_date")
+    assert back.exceptAll(loaded["flights"].select(*back.columns)).count() == 0
+
+
+def test_drill_through_reads_the_chosen_months_only(spark, small_dir, capsys):
+    s = star_from_feeds(spark, small_dir)
+    city = s.flights.join(s.airports.drop("origin_city_name"), "origin_airport_id").join(
+        s.airports.select("origin_airport_id", F.col("origin_city_name").alias("city")), "origin_airport_id").where("month = 2").first().city
+    ids = [r[0] for r in s.airports.where(F.col("origin_city_name") == city).select("origin_airport_id").collect()]
+    found = dashboard_jobs.airport_drill_through(spark, small_dir, city, [2, 5])
+    want = s.flights.where(F.col("month").isin(2, 5) & F.col("origin_airport_id").isin(ids))
+    assert found.count() == want.count() > 0
+    assert found.drop("flight_id").exceptAll(want).count() == 0
+    capsys.readouterr()
+    found.explain()
+    assert "PartitionFilters: [month" in capsys.readouterr().out
+    assert dashboard_jobs.airport_drill_through(spark, small_dir, "Nowhere").count() == 0
+
+
+def test_impossible_dates_are_null(spark):
+    rows = spark.createDataFrame([(2, 28), (2, 29), (13, 1), (None, 1), (12, 0)], "m int, d int")
+    assert [str(r[0]) for r in rows.select(flight_date(2019, "m", "d")).collect()] == ["2019-02-28", "None", "None", "None", "None"]
