@@ -51,6 +51,11 @@ FLIGHT_COLUMNS = [
 
 WEATHER_VALUES = ["prcp", "snow", "snwd", "tmax", "awnd"]
 
+# Records must have these columns. Other absent ones are 0 if listed below, else NULL.
+REQUIRED = ["month", "day_of_month", "op_unique_carrier", "origin_airport_id", "dest_airport_id"]
+ZERO_IF_ABSENT = ["dep_delay_new", "dep_del15", "arr_delay_new", "cancelled", "carrier_delay", "weather_delay",
+                  "nas_delay", "security_delay", "late_aircraft_delay"]
+
 
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
@@ -216,17 +221,21 @@ def ingest_flights(
     export's empty trailing column, turns the two flags into integers and NaN
     into NULL, builds ``flight_date`` from ``year`` and the record's month and
     day, attaches the origin-day weather (all NULL without a weather table)
-    and assigns a surrogate ``flight_id``: unique, not dense.
+    and assigns a surrogate ``flight_id``: unique, not dense. A column that the
+    records lack takes its default; a missing value in a column that they have
+    stays NULL.
 
     ``with_id=False`` leaves out the id, which keeps the plan deterministic so
     that filters on the fact push down into the scan; reports use that form.
     """
     known = keep_known_keys(raw, airlines, airports)
+    given = {c.lower() for c in raw.columns}
     typed = []
     for name, dtype in FLIGHT_COLUMNS:
         if name in ("flight_id", "flight_date") or name in WEATHER_VALUES:
             continue
-        source = F.col(name.upper())
+        present = name in given or name in REQUIRED
+        source = F.col(name.upper()) if present else F.lit(0 if name in ZERO_IF_ABSENT else None)
         if dtype == "double":
             source = nan_to_null(source.cast("double"))
         elif name in ("dep_del15", "cancelled"):

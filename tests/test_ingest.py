@@ -7,10 +7,11 @@ from compare import assert_same_rows
 from pyspark.sql import functions as F
 
 from flightops.functions.scalars import flight_date
+from flightops.operators import star
 from flightops.plans import dashboard_jobs, ingest_jobs, publishing_jobs, report_jobs
 from flightops.plans.star_inputs import star_from_feeds
 from flightops.sources import versions
-from flightops.sources.feeds import read_jdbc
+from flightops.sources.feeds import read_feed, read_jdbc
 
 
 def test_feed_checks_match_sql(spark, mid_dir):
@@ -113,3 +114,13 @@ def test_drill_through_reads_the_chosen_months_only(spark, small_dir, capsys):
 def test_impossible_dates_are_null(spark):
     rows = spark.createDataFrame([(2, 28), (2, 29), (13, 1), (None, 1), (12, 0)], "m int, d int")
     assert [str(r[0]) for r in rows.select(flight_date(2019, "m", "d")).collect()] == ["2019-02-28", "None", "None", "None", "None"]
+
+
+def test_absent_columns_take_their_defaults(spark, small_dir):
+    s, raw = star_from_feeds(spark, small_dir), read_feed(spark, small_dir, "ontime_reporting")
+    found = star.ingest_flights(raw.drop("CARRIER_DELAY", "CANCELLED", "DEP_TIME", "UNNAMED_32"), s.airlines, s.airports, None)
+    assert found.dtypes == star.FLIGHT_COLUMNS
+    assert [tuple(r) for r in found.select("carrier_delay", "cancelled", "dep_time").distinct().collect()] == [(0.0, 0, None)]
+    assert found.where("weather_delay IS NULL").count() == s.flights.where("weather_delay IS NULL").count() > 0
+    with pytest.raises(Exception, match="MONTH"):
+        star.ingest_flights(raw.drop("MONTH"), s.airlines, s.airports, None)
