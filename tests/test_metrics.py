@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightops.operators import metrics
 
@@ -138,3 +139,16 @@ def test_calibration_table_matches_brute_force(scored):
             assert math.isclose(got[b].observed_rate, sum(label for label, _ in members) / len(members))
         else:
             assert got[b].mean_score is None and got[b].observed_rate is None
+
+
+def test_rows_are_scored_once_for_an_area(spark):
+    scored_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored_rows.add(1)
+        return i / 100
+
+    rows = spark.range(100).select((F.col("id") % 2).alias("label"), score("id").alias("score"), F.lit(0).alias("predicted"))
+    assert metrics.roc_auc(rows).first().roc_auc is not None
+    assert scored_rows.value == 100
