@@ -107,3 +107,18 @@ def test_balanced_weights(train):
     total = sum(r.class_rows for r in w.values())
     for r in w.values():
         assert r.weight == pytest.approx(total / (len(w) * r.class_rows))
+
+
+def test_numbers_are_read_by_their_text_only_where_they_are_text(spark):
+    values = [F.col("id") - 1, F.col("id") / 7, F.when(F.col("id") > 0, F.lit(float("nan")))]
+    rows = spark.range(4).select(*[values[i % 3].alias(c) for i, c in enumerate(mt.NUMERIC)])
+    as_text = rows.select(*[F.col(c).cast("string").alias(c) for c in mt.NUMERIC])
+    typed = rows.select(*[number.alias(c) for c, number in mt.numbers(rows).items()])
+    parsed = as_text.select(*[number.alias(c) for c, number in mt.numbers(as_text).items()])
+    assert typed.exceptAll(parsed).count() == 0 and parsed.exceptAll(typed).count() == 0
+    assert "as string" not in typed._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_the_draw_of_a_split_is_computed_once(spark):
+    split = mt.stratified_split(spark.range(40).select("id", (F.col("id") % 2).alias(mt.LABEL)))
+    assert split.inputFiles() and all("split-draw" in file for file in split.inputFiles())
