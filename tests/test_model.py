@@ -101,3 +101,24 @@ def test_permutation_importance_covers_every_input(spark, model, small_dir):
     assert sorted(r.feature for r in imp) == sorted(mt.FEATURES)
     assert [r.rank for r in imp] == list(range(1, len(mt.FEATURES) + 1))
     assert all(r.std >= 0 for r in imp)
+
+
+def test_shuffled_copies_are_dealt_out_evenly_for_scoring(spark, small_dir):
+    scored = []
+
+    class ByBlock:
+        """Predicts from the departure block alone."""
+
+        def features(self, df):
+            return df.select("*", *[F.hash(c).cast("double").alias(f"_f_{c}") for c in mt.FEATURES])
+
+        def score_features(self, df):
+            scored.append(df)
+            return df.withColumn("predicted_delayed", (F.col("_f_DEP_TIME_BLK") > 0).cast("int"))
+
+    rows = mt.labelled(spark.read.parquet(os.path.join(small_dir, "model_test.parquet"))).crossJoin(spark.range(20)).drop("id")
+    found = {r.feature: r for r in mdl.permutation_importance(ByBlock(), rows, repeats=2).collect()}
+    tasks = mdl.scoring_tasks(2 * rows.count())
+    assert tasks > 1 and scored[1].rdd.getNumPartitions() == tasks
+    assert found["DEP_TIME_BLK"].std > 0
+    assert all(r.importance == r.std == 0 for feature, r in found.items() if feature != "DEP_TIME_BLK")
