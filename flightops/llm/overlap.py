@@ -1,8 +1,8 @@
 """Exact similarity join of documents by the word shingles that they share.
 
-For each set of shingles, an inverted index tells which other sets have enough of them. Only the shorter
-inverted lists are merged. A set that occurs in them often enough is looked up in the longer ones, from the
-shortest on, for as long as it can still reach the overlap that it needs.
+For each set of shingles, an inverted index tells how many of them each other set has. The lists of all its
+shingles are counted together, so that a thousand edited copies of one text, which share nearly everything,
+take little longer than other sets.
 
 The index is never held in one place. A set that lacks shared shingles has no partner and drops out first.
 The others fall into islands, groups that share none of the rare shingles by which partners meet, and a
@@ -16,11 +16,7 @@ Documents with equal sets are one node throughout.
 from __future__ import annotations
 
 import hashlib
-import math
-from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -33,13 +29,20 @@ from flightops.llm.neardup import shingle_hashes
 
 PART = 1024  # sets that a task searches at once, about
 ROUNDS = 3  # random deals of large islands before they are searched part by part
-MERGED = 0.0085  # weight of merging against looking up, as measured for this kind of search
+COUNTED = 1 << 20  # entries of inverted lists that are counted at once
 
 
 def linked_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> Iterator[tuple[int, int]]:
     """Links between sets of this similarity, enough to connect all that are linked; ``groups`` are connected already."""
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
     _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    lists: list[list[int]] = [[] for _ in counts]
+    order = np.argsort(places, kind="stable")
+    lists = np.repeat(np.arange(len(sets)), sizes)[order]  # the inverted lists, end to end
+    heads = (np.cumsum(counts) - counts)[places]  # where the list of each entry starts
+    before = np.empty_like(order)  # how many earlier sets have the shingle
+    before[order] = np.arange(len(order))
+    before -= heads
     root = list(range(len(sets)))
 
     def find(x: int) -> int:
@@ -51,28 +54,22 @@ def linked_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> Iter
     first: dict[int, int] = {}
     for i, g in enumerate(groups):
         root[i] = first.setdefault(g, i)
-    sizes = [len(s) for s in sets]
-    for i, mine in enumerate(np.split(places, np.cumsum(sizes)[:-1])):
-        mine = mine[counts[mine] > 1].tolist()
-        found = sorted((lists[x] for x in mine if lists[x]), key=len)
-        least = -(-percent * sizes[i] // 100)
-        if len(found) >= least:
-            skipped = min(least - 1, int(least / (MERGED * math.log2(len(found[-1]) + 1) + 1)))
-            short, long = found[: len(found) - skipped], found[len(found) - skipped :]
-            for j, run in groupby(merge(*short)):
-                count, needed = sum(1 for _ in run), -(-percent * (sizes[i] + sizes[j]) // (100 + percent))
-                if count + skipped < needed or find(i) == find(j):
-                    continue
-                for left, others in zip(range(skipped, 0, -1), long):
-                    if count >= needed or count + left < needed:
-                        break
-                    at = bisect_left(others, j)
-                    count += at < len(others) and others[at] == j
-                if count >= needed:
-                    root[find(i)] = find(j)
-                    yield i, j
-        for x in mine:
-            lists[x].append(i)
+    step = max(1, COUNTED // len(sets))
+    for i, end in enumerate(ends):
+        found = np.arange(end - sizes[i], end)
+        found = found[before[found] > 0]
+        if 100 * len(found) < percent * sizes[i]:
+            continue
+        shared = np.zeros(len(sets), dtype=np.int64)
+        for at in range(0, len(found), step):
+            some = found[at : at + step]
+            length = before[some]
+            starts = np.repeat(heads[some] - np.cumsum(length) + length, length)
+            shared += np.bincount(lists[starts + np.arange(len(starts))], minlength=len(sets))
+        for j in np.flatnonzero((100 + percent) * shared[:i] >= percent * (sizes[i] + sizes[:i])).tolist():
+            if find(i) != find(j):
+                root[find(i)] = find(j)
+                yield i, j
 
 
 def _pieces(frames: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from flightops.llm import links, overlap
@@ -71,3 +72,22 @@ def test_a_long_chain_of_revisions_is_one_component_within_few_passes(spark, mon
     found = links.components(chain.union(spark.createDataFrame([(5001, 5000)], "a long, b long"))).collect()
     assert {(r.id, r.component) for r in found} == {(i, 0) for i in range(1001)} | {(5000, 5000), (5001, 5000)}
     assert written.count("links") <= 20
+
+
+@pytest.mark.parametrize("few, passes, tables", [(links.FEW, 1, 3), (0, 20, 80)])
+def test_few_links_are_followed_at_once_and_many_in_passes(spark, monkeypatch, few, passes, tables):
+    monkeypatch.setattr(links, "FEW", few)
+    written = []
+    store = links.stored
+    monkeypatch.setattr(links, "stored", lambda frame, name: written.append(name) or store(frame, name))
+    chain = spark.range(1000).selectExpr("id + 1 AS a", "id AS b").union(spark.createDataFrame([(5001, 5000), (7000, 7000)], "a long, b long"))
+    found = links.components(chain).collect()
+    assert sorted((r.id, r.component) for r in found) == [(i, 0) for i in range(1001)] + [(5000, 5000), (5001, 5000), (7000, 7000)]
+    assert written.count("links") <= passes and len(written) <= tables
+
+
+def test_long_lists_are_counted_piece_by_piece(monkeypatch):
+    sets = [np.arange(i, i + 40) for i in (0, 30, 2, 90, 6, 91)]
+    whole = [*overlap.linked_sets(sets, [*range(6)], 80)]
+    monkeypatch.setattr(overlap, "COUNTED", 1)
+    assert [*overlap.linked_sets(sets, [*range(6)], 80)] == whole == [(2, 0), (4, 2), (5, 3)]
